@@ -36,7 +36,9 @@ def read_findings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Read an export back with its declared schema (partition columns included)."""
     reader = spark.read.schema(EXPORT_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**publish.CSV_OPTIONS)
+    elif fmt == "json":
+        reader = reader.option("multiLine", False)
     return reader.format(fmt).load(path).select(*publish.EXPORT_SCHEMA_COLUMNS)
 
 

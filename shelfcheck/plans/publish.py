@@ -25,6 +25,14 @@ PATRON_URL = "/eg/staff/circ/patron/"
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
+# CSV keeps values verbatim: no trimming, quoted multi-line values.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
 
 def _systems(org: DataFrame) -> DataFrame:
     return broadcast_when_small(
@@ -188,7 +196,7 @@ def write_findings(published: DataFrame, path: str, fmt: str = "parquet") -> Non
         .partitionBy("system_shortname", "report_name")
     )
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
 
 
