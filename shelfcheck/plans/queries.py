@@ -416,3 +416,20 @@ def custom_rule_audit(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import custom
 
     return custom.example_custom_audit(spark, base)
+
+
+# --- learned helpers --------------------------------------------------------
+
+
+def dismissal_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Open findings scored by how likely reviewers are to dismiss them."""
+    from shelfcheck.plans import learning
+
+    return learning.dismissal_likelihood(_catalog(spark, base), _ignore(spark, base))
+
+
+def copy_format_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Each live copy's format predicted from its shelving text, mismatches marked."""
+    from shelfcheck.plans import learning
+
+    return learning.copy_format_prediction(_catalog(spark, base))
