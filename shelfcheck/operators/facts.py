@@ -231,28 +231,24 @@ def keyword_evidence(catalog: Catalog) -> DataFrame:
     )
 
 
-def staff_lookup(usr: DataFrame, role: str) -> DataFrame:
-    """``usr`` renamed for one role: ``<role>_id, <role>_found, <role>_email``."""
-    return usr.select(
-        F.col("id").alias(f"{role}_id"),
-        F.lit(True).alias(f"{role}_found"),
-        F.col("email").alias(f"{role}_email"),
-    )
-
-
 def with_staff(df: DataFrame, usr: DataFrame, roles: dict[str, str]) -> DataFrame:
     """Left-join one ``usr`` lookup per role; ``roles`` maps role to id column.
 
-    The staff table grows with the catalogue, so it is not hinted for
-    broadcast; adaptive execution broadcasts it when its runtime size is
-    small and otherwise splits hot accounts (the administrator, batch-load
-    users) with skew-join handling.
+    Adds ``<role>_id``, ``<role>_found`` and ``<role>_email``. The staff
+    table grows with the catalogue, so it is not hinted for broadcast;
+    adaptive execution broadcasts it when its runtime size is small and
+    otherwise splits hot accounts (the administrator, batch-load users) with
+    skew-join handling.
     """
     for role, id_column in roles.items():
-        lookup = staff_lookup(usr, role)
-        df = df.join(lookup, df[id_column] == lookup[f"{role}_id"], "left").drop(f"{role}_id")
-        df = df.withColumn(f"{role}_id", F.col(id_column)).withColumn(
-            f"{role}_found", F.coalesce(f"{role}_found", F.lit(False))
+        key = f"{role}_key"
+        lookup = usr.select(F.col("id").alias(key), F.col("email").alias(f"{role}_email"))
+        kept = df.columns
+        df = df.join(lookup, df[id_column] == lookup[key], "left").select(
+            *kept,
+            F.col(id_column).alias(f"{role}_id"),
+            F.col(key).isNotNull().alias(f"{role}_found"),
+            f"{role}_email",
         )
     return df
 

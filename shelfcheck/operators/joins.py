@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,24 @@ from pyspark.sql import functions as F
 SMALL_DIMENSION_ROWS = 200_000
 
 
+_counted: "weakref.WeakKeyDictionary[DataFrame, dict[int, int]]" = weakref.WeakKeyDictionary()
+
+
+def bounded_count(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> int:
+    """Rows of ``df``, reading at most ``max_rows + 1`` (so at most that).
+
+    The answer is remembered for the same DataFrame object, so a dimension
+    used by several parts of one job is counted once.
+    """
+    answers = _counted.setdefault(df, {})
+    if max_rows not in answers:
+        answers[max_rows] = df.limit(max_rows + 1).count()
+    return answers[max_rows]
+
+
 def is_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows."""
+    return bounded_count(df, max_rows) <= max_rows
 
 
 def broadcast_when_small(

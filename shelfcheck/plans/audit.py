@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators import rules as R
+from shelfcheck.operators.joins import bounded_count, is_small
 from shelfcheck.sources.catalog import Catalog, IgnoreSources
 
 DEFAULT_LIMIT = 15
@@ -59,9 +60,11 @@ def audit_uncapped(
     return shaped_findings(catalog, ignore, rules, scope).select(*UNCAPPED_COLUMNS)
 
 
-def _capped_bound(catalog: Catalog, rules: Sequence[R.Rule], limit: int) -> int:
-    systems = catalog.org_unit.limit(100_001).count()
-    return limit * systems * len(rules)
+def _capped_bound(catalog: Catalog, rules: Sequence[R.Rule], limit: int) -> int | None:
+    """Upper bound of capped rows: limit x systems x rules, when units are few."""
+    if not is_small(catalog.org_unit):
+        return None
+    return limit * bounded_count(catalog.org_unit) * len(rules)
 
 
 def run_audit(
