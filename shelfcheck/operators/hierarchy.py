@@ -40,12 +40,19 @@ def org_paths(
     the unit itself, else ``unreachable``) and ``depth`` (NULL unless
     reachable).
     """
-    chain = org.select(F.col("id").alias("step_0"), F.col("parent_ou").alias("up_0"), F.col("parent_ou").alias("parent_ou"))
     small = small if small is not None else is_small(org)
-    ship = F.broadcast if small else (lambda df: df)
-    for level in range(1, max_depth + 1):
-        step = ship(org.select(F.col("id").alias(f"step_{level}"), F.col("parent_ou").alias(f"up_{level}")))
-        chain = chain.join(step, F.col(f"up_{level - 1}") == F.col(f"step_{level}"), "left")
+    aliases = [f"p{level}" for level in range(1, max_depth + 1)]
+    hint = f"/*+ BROADCAST({', '.join(aliases)}) */ " if small else ""
+    joins = "\n".join(
+        f"LEFT JOIN {{org}} AS p{level} ON p{level}.id = "
+        + ("u.parent_ou" if level == 1 else f"p{level - 1}.parent_ou")
+        for level in range(1, max_depth + 1)
+    )
+    steps = ", ".join(f"p{level}.id AS step_{level}" for level in range(1, max_depth + 1))
+    chain = org.sparkSession.sql(
+        f"SELECT {hint}u.id AS step_0, u.parent_ou, {steps} FROM {{org}} AS u\n{joins}",
+        org=org.select("id", "parent_ou"),
+    )
     walked = F.array(*[F.col(f"step_{level}") for level in range(max_depth + 1)])
     root_at = F.array_position(walked, F.lit(root))
     # The walk breaks at the first NULL: a missing parent or a second root.
