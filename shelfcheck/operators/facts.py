@@ -158,7 +158,7 @@ def audit_facts(catalog: Catalog, keyword_tests: bool = True, with_system: bool
 
 
 def item_facts(catalog: Catalog) -> DataFrame:
-    """The copy facts every rule tests, one row per copy (contract columns)."""
+    """The copy facts every rule tests, one row per copy (``ITEM_FACT_COLUMNS``)."""
     return audit_facts(catalog, keyword_tests=False, with_system=False).select(*ITEM_FACT_COLUMNS)
 
 

@@ -11,7 +11,7 @@ prediction that disagrees with the record's format is a mismatch the keyword
 rules may have missed.
 
 Both train distributed estimators (logistic regression, naive Bayes) on
-features built with built-in functions; nothing is collected to the driver.
+features built with built-in functions; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

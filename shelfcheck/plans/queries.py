@@ -2,7 +2,7 @@
 
 Every function reads the catalogue (and, where it needs them, the ignore
 sources) from ``base`` with declared schemas and returns a DataFrame; no
-function collects rows to the driver. Tables are ``<base>/<name>.parquet``.
+function collects rows to the Spark driver. Tables are ``<base>/<name>.parquet``.
 """
 
 from __future__ import annotations
