@@ -355,12 +355,17 @@ def catalog_validation(catalog: Catalog) -> DataFrame:
 def catalog_load(spark: SparkSession, base: str) -> DataFrame:
     """Read every source with its declared schema (failing on a type mismatch)
     and report rows read and rows whose first column is NULL."""
-    from shelfcheck.sources.catalog import read_table, table_path
+    from shelfcheck.sources.catalog import read_table, register_tables, table_path
 
     frames = []
     sources = {**schemas.CATALOG_TABLES, **schemas.IGNORE_TABLES}
+    tables = {
+        name: read_table(spark, table_path(base, name), schema, strict=True, missing_ok=name in schemas.IGNORE_TABLES)
+        for name, schema in sources.items()
+    }
+    register_tables(tables)
     for name, schema in sources.items():
-        df = read_table(spark, table_path(base, name), schema, strict=True, missing_ok=name in schemas.IGNORE_TABLES)
+        df = tables[name]
         first = schema.fields[0].name
         frames.append(
             df.agg(

@@ -145,3 +145,9 @@ def _require(base: str | None, name: str) -> str:
     if base is None:
         raise ValueError(f"no base folder and no explicit path for {name}")
     return base
+
+
+def register_tables(frames: dict[str, DataFrame], prefix: str = "") -> None:
+    """Register sources as temporary views so Spark SQL rules can name them."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(f"{prefix}{name}")
