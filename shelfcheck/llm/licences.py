@@ -13,8 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,10 +114,27 @@ def _variants(notice: str) -> Iterator[str]:
         yield " ".join(words[len(words) // 3 :])
 
 
+def _regression(features: np.ndarray, labels: np.ndarray, classes: int, steps: int = 400) -> np.ndarray:
+    """Weights (feature, class) of a logistic regression with a small penalty.
+
+    Notices are few, so all of them together count as much as the ordinary sentences.
+    """
+    wanted = np.eye(classes)[labels]
+    share = np.where(labels == 0, 0.5 / max(1, (labels == 0).sum()), 0.5 / max(1, (labels > 0).sum()))[:, None]
+    weights = before = np.zeros((features.shape[1], classes))
+    for step in range(1, steps + 1):
+        ahead = weights + (step - 1) / (step + 2) * (weights - before)
+        scores = features @ ahead
+        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+        chance /= chance.sum(axis=1, keepdims=True)
+        slope = features.T @ (share * (chance - wanted)) + 1e-4 * ahead
+        weights, before = ahead - 0.2 * slope, weights
+    return weights
+
+
 def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> LicenceModel:
     """Learn from ``NOTICES`` and, as the unknown class, ``ORDINARY`` and at
     most ``sentences`` opening lines of ``docs`` that mention no licence."""
-    spark = docs.sparkSession
     first_line = F.substring_index(F.col(text), "\n", 1)
     plain = (
         docs.select(F.substring(first_line, 1, 300).alias("sentence"))
@@ -126,24 +142,20 @@ def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> Licence
         .limit(sentences)
         .collect()
     )
-    rows = [(grams(s), UNKNOWN) for s in [*ORDINARY, *(r[0] for r in plain)]]
-    # Notices are few, so each counts for as much as many ordinary sentences.
-    share = max(1.0, len(rows) / 200)
-    known = [(grams(v), family) for family, notices in NOTICES.items() for n in notices for v in _variants(n)]
     families = (UNKNOWN, *NOTICES)
-    data = spark.createDataFrame(
-        [(g, float(families.index(f)), 1.0 if f == UNKNOWN else share) for g, f in [*rows, *known]],
-        "grams array<string>, label double, weight double",
-    ).coalesce(1)
-    counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(data.where("label > 0"))
-    fitted = LogisticRegression(regParam=0.002, family="multinomial", weightCol="weight", maxIter=60).fit(counter.transform(data))
-    table = fitted.coefficientMatrix.toArray()
-    table = (table - table[0]).T.tolist()
-    start = (fitted.interceptVector.toArray() - fitted.interceptVector[0]).tolist()
+    known = [(v, families.index(f)) for f, notices in NOTICES.items() for n in notices for v in _variants(n)]
+    rows = [*known, *((s, 0) for s in ORDINARY), *((r[0], 0) for r in plain)]
+    place = {g: k for k, g in enumerate(dict.fromkeys(g for v, _ in known for g in grams(v)))}
+    features = np.zeros((len(rows), len(place) + 1))
+    features[:, -1] = 1.0
+    for k, (sentence, _) in enumerate(rows):
+        features[k, [place[g] for g in grams(sentence) if g in place]] = 1.0
+    weights = _regression(features, np.array([label for _, label in rows]), len(families))
+    weights -= weights[:, :1]
     return LicenceModel(
         families,
-        {g: tuple(w) for g, w in zip(counter.vocabulary, table, strict=True)},
-        tuple(start),
+        {g: tuple(weights[k].tolist()) for g, k in place.items()},
+        tuple(weights[-1].tolist()),
         {f: tuple(frozenset(g for g in grams(n) if " " in g) for n in notices) for f, notices in NOTICES.items()},
     )
 
