@@ -94,14 +94,11 @@ def matches(text: Column, pattern: str) -> Column:
 
 def keyword_tests(text: Column, prefix: str, tests: dict[str, str]) -> list[Column]:
     """One boolean column per test on ``lower(text)``, named ``prefix_test``."""
-    lowered = F.lower(text)
+    # lower() turns the dotted capital I into two characters, which would part the word.
+    lowered = F.lower(F.replace(text, F.lit("\u0130"), F.lit("i")))
     return [matches(lowered, pattern).alias(f"{prefix}_{name}") for name, pattern in tests.items()]
 
 
-def test_columns(prefix: str, tests: dict[str, str]) -> list[str]:
-    return [f"{prefix}_{name}" for name in tests]
-
-
 def kw(prefix: str, name: str) -> Column:
     """The precomputed keyword test ``name`` on field ``prefix``."""
     return F.col(f"{prefix}_{name}")

@@ -47,14 +47,6 @@ def leader_audio(marc: Column) -> Column:
     return marc.rlike(LEADER_AUDIO)
 
 
-def eaudio(marc: Column) -> Column:
-    return online(marc) & leader_audio(marc)
-
-
-def etext(marc: Column) -> Column:
-    return online(marc) & marc.rlike(LEADER_TEXT_TYPE) & marc.rlike(LEADER_TEXT_LEVEL)
-
-
 def flag_columns(marc: Column) -> list[Column]:
     """Record-level flags the rules need; computed once per record."""
     is_online = online(marc)

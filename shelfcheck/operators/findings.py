@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.operators import rules as R
-from shelfcheck.operators.facts import audit_facts, live, with_staff
+from shelfcheck.operators.facts import audit_facts, live, live_holdings, with_staff
 from shelfcheck.operators.joins import SMALL_DIMENSION_ROWS
 from shelfcheck.sources.catalog import Catalog
 
@@ -97,16 +97,18 @@ def flag(
         candidates = with_staff(candidates, catalog.usr, roles)
 
     if any(R.LIVE_RECORD in rule.requires for rule in rules):
-        scopes = [rule.record_scope() for rule in rules if R.LIVE_RECORD in rule.requires and rule.record_scope]
-        record_filter = _any(scopes) if scopes else F.lit(True)
+        # A live copy meets the test itself. Others can only hang on deleted
+        # call numbers, so only the records of those are looked up.
+        beside_deleted = catalog.call_number.filter("deleted").select(F.col("record").alias("bib_id"))
         live_records = (
-            facts.filter(live() & record_filter)
+            live_holdings(catalog)
             .select("bib_id")
+            .join(beside_deleted, "bib_id", "left_semi")
             .distinct()
-            .withColumn(R.LOOKUP_FLAGS[R.LIVE_RECORD], F.lit(True))
+            .withColumn("live_beside", F.lit(True))
         )
         candidates = candidates.join(live_records, "bib_id", "left").withColumn(
-            R.LOOKUP_FLAGS[R.LIVE_RECORD], F.coalesce(R.LOOKUP_FLAGS[R.LIVE_RECORD], F.lit(False))
+            R.LOOKUP_FLAGS[R.LIVE_RECORD], live() | F.coalesce("live_beside", F.lit(False))
         )
 
     hits = F.array_compact(
@@ -230,17 +232,16 @@ def with_marc(
 ) -> DataFrame:
     """Attach the raw record text to capped findings of reports that show it.
 
-    Only the records of capped findings are read for their text: their ids
-    are broadcast into the scan of the record table when ``bound_rows`` (an
-    upper bound of capped rows) proves them small.
+    Every finding has a record, so the capped findings are joined to the
+    record table once: broadcast into its scan when ``bound_rows`` (an upper
+    bound of capped rows) proves them small.
     """
     showing = [rule.report_name for rule in rules if "marc" in rule.columns]
     if not showing:
         return capped.withColumn("marc", F.lit(None).cast("string"))
-    needed = capped.filter(F.col("report_name").isin(*showing)).select("bib_id").distinct()
     if bound_rows is not None and bound_rows <= SMALL_DIMENSION_ROWS:
-        needed = F.broadcast(needed)
-    texts = records.select(F.col("id").alias("bib_id"), "marc").join(needed, "bib_id", "inner")
-    return capped.join(texts, "bib_id", "left").withColumn(
+        capped = F.broadcast(capped)
+    texts = records.select(F.col("id").alias("bib_id"), "marc")
+    return texts.join(capped, "bib_id", "inner").withColumn(
         "marc", F.when(F.col("report_name").isin(*showing), F.col("marc"))
     )

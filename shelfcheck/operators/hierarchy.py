@@ -6,12 +6,11 @@ unit at depth 1; every unit below it belongs to it, and a system is its own
 ancestor.
 
 The walk is computed upwards in one pass: each unit follows its parent
-links through a fixed chain of joins with the (broadcast) unit table,
-recording the path it has walked. A unit reaches the root, or stops at a
-missing parent, a second root, or a repeated unit (a cycle). The chain has
-``max_depth`` steps; a unit still walking after them makes the job fail with
-an error instead of being silently misplaced, so a deeper tree needs a larger
-``max_depth``. Everything runs in one stage with no shuffle.
+links through a chain of joins with the (broadcast) unit table, recording
+the path it has walked. A unit reaches the root, or stops at a missing
+parent, a second root, or a repeated unit (a cycle). While any unit is still
+walking at the end of the chain, the chain is made twice as long, so trees
+and cycles may have any depth. The walk needs no shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from shelfcheck.operators.joins import broadcast_when_small, is_small
 
 ROOT_ID = 1
 SYSTEM_DEPTH = 1
-MAX_DEPTH = 8
+# Length of the first chain of joins; most trees need no longer one.
+FIRST_STEPS = 8
 
 REACHABLE = "reachable"
 CYCLE = "cycle"
@@ -31,7 +31,7 @@ UNREACHABLE = "unreachable"
 
 
 def org_paths(
-    org: DataFrame, root: int = ROOT_ID, max_depth: int = MAX_DEPTH, small: bool | None = None
+    org: DataFrame, root: int = ROOT_ID, steps: int = FIRST_STEPS, small: bool | None = None
 ) -> DataFrame:
     """Each unit's walk towards the root.
 
@@ -41,6 +41,15 @@ def org_paths(
     reachable).
     """
     small = small if small is not None else is_small(org)
+    while True:
+        walk = _walk(org, root, steps, small)
+        if walk.filter(F.col("status").isNull()).isEmpty():
+            return walk
+        steps *= 2
+
+
+def _walk(org: DataFrame, root: int, max_depth: int, small: bool) -> DataFrame:
+    """``org_paths`` after ``max_depth`` steps; a unit still walking has no status."""
     aliases = [f"p{level}" for level in range(1, max_depth + 1)]
     hint = f"/*+ BROADCAST({', '.join(aliases)}) */ " if small else ""
     joins = "\n".join(
@@ -65,7 +74,7 @@ def org_paths(
     open_walk = (root_at == 0) & (broken_at == 0) & ~repeats
     status = (
         F.when(root_at > 0, F.lit(REACHABLE))
-        .when(open_walk, F.raise_error(F.lit(f"organisation tree deeper than {max_depth} levels; raise max_depth")).cast("string"))
+        .when(open_walk, F.lit(None).cast("string"))
         .when(returns, F.lit(CYCLE))
         .otherwise(F.lit(UNREACHABLE))
     )
@@ -83,7 +92,7 @@ def _ancestor(depth: int):
     )
 
 
-def org_tree(org: DataFrame, depth: int = SYSTEM_DEPTH, root: int = ROOT_ID, max_depth: int = MAX_DEPTH) -> DataFrame:
+def org_tree(org: DataFrame, depth: int = SYSTEM_DEPTH, root: int = ROOT_ID) -> DataFrame:
     """``org_id, depth, ancestor_id`` for every unit reachable from ``root``.
 
     ``ancestor_id`` is the unit at ``depth`` on the path to the root, or NULL
@@ -92,7 +101,7 @@ def org_tree(org: DataFrame, depth: int = SYSTEM_DEPTH, root: int = ROOT_ID, max
     if depth < 0:
         raise ValueError("depth must be >= 0")
     return (
-        org_paths(org, root, max_depth)
+        org_paths(org, root)
         .filter(F.col("status") == REACHABLE)
         .select("org_id", "depth", _ancestor(depth).cast("bigint").alias("ancestor_id"))
     )

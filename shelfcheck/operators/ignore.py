@@ -20,8 +20,8 @@ from shelfcheck.sources.catalog import IgnoreSources
 # One tuple of a legacy insert: ('report', system, copy), blanks allowed
 # between tokens. Groups: report text, system token, copy token.
 LEGACY_TUPLE = r"\(\s*'([^']*)'\s*,([^,()]*),([^,()]*)\)"
-# A statement: INSERT INTO ignore_list VALUES ... up to its ';'.
-LEGACY_STATEMENT = r"(?is)insert\s+into\s+ignore_list\s+values\s*([^;]*);?"
+# A statement: INSERT INTO ignore_list VALUES ... up to a ';' outside quotes.
+LEGACY_STATEMENT = r"(?is)insert\s+into\s+ignore_list\s+values\s*((?:[^;']++|'[^']*+')*+);?"
 FILE_TIMESTAMP = r"^([0-9]{14})"
 
 ENTRY_COLUMNS = ("report_name", "system_id", "copy_id", "submitted_at")

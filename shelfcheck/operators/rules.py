@@ -57,7 +57,6 @@ class Rule:
     columns: tuple[str, ...]
     order: str = BY_BIB
     # Record-level part of the condition; limits the live-copy lookup.
-    record_scope: Callable[[], Column] | None = None
     description: str = field(default="", compare=False)
 
     def compile(self) -> "CompiledRule":
@@ -74,10 +73,6 @@ class Rule:
         names = F.array_compact(F.array(*[F.when(arm, F.lit(name)) for name, arm in arms]))
         return CompiledRule(self, either, names, met)
 
-    def condition(self) -> Column:
-        """Scope and any arm, before lookups; three-valued."""
-        return self.compile().condition
-
 
 @dataclass(frozen=True)
 class CompiledRule:
@@ -253,7 +248,6 @@ EBOOK_BIB_WITH_ITEMS = Rule(
     arms=(("all", lambda: F.col("etext")),),
     requires=(LOCATION, BIB_EDITOR, LIVE_RECORD),
     columns=("call_number_label", "format", "library_name", "circ_lib", "deletor_id", "deletor_email"),
-    record_scope=lambda: F.col("etext") & ~F.col("bib_deleted") & _bib_positive() & (F.col("bib_editor") != 1),
     description="live copy attached to a live online electronic-text record not last edited by user 1",
 )
 

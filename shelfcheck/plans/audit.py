@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators import rules as R
+from shelfcheck.operators.hierarchy import ROOT_ID
 from shelfcheck.operators.joins import bounded_count, is_small
 from shelfcheck.sources.catalog import Catalog, IgnoreSources
 
@@ -61,10 +62,11 @@ def audit_uncapped(
 
 
 def _capped_bound(catalog: Catalog, rules: Sequence[R.Rule], limit: int) -> int | None:
-    """Upper bound of capped rows: limit x systems x rules, when units are few."""
-    if not is_small(catalog.org_unit):
+    """Upper bound of capped rows: limit x systems x rules, when systems are few."""
+    systems = catalog.org_unit.filter(F.col("parent_ou") == ROOT_ID)
+    if not is_small(systems):
         return None
-    return limit * bounded_count(catalog.org_unit) * len(rules)
+    return limit * bounded_count(systems) * len(rules)
 
 
 def run_audit(
@@ -73,15 +75,20 @@ def run_audit(
     rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
     limit: int | None = DEFAULT_LIMIT,
     scope: str = fnd.GLOBAL,
+    record_text: bool = True,
 ) -> DataFrame:
     """Published findings: capped per report and system and numbered.
 
     Columns are ``AUDIT_COLUMNS`` plus ``system_shortname`` (for publishing);
-    a column a report does not show is NULL.
+    a column a report does not show is NULL. Without ``record_text`` the
+    records' text is left NULL and not read.
     """
     capped = fnd.cap(shaped_findings(catalog, ignore, rules, scope), limit)
-    bound = _capped_bound(catalog, rules, limit) if limit is not None else None
-    with_text = fnd.with_marc(capped, catalog.record_entry, rules, bound)
+    if record_text:
+        bound = _capped_bound(catalog, rules, limit) if limit is not None else None
+        with_text = fnd.with_marc(capped, catalog.record_entry, rules, bound)
+    else:
+        with_text = capped.withColumn("marc", F.lit(None).cast("string"))
     return with_text.select(
         "report_name",
         "system_id",

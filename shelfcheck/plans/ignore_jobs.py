@@ -1,7 +1,7 @@
 """Jobs that maintain the ignore log: append, stream, compact, daily counts.
 
-The ignore log is append-only: jobs add new folders of rows and never
-rewrite existing ones. Each ``*_job(spark, base)`` reads its inputs from
+All of them work on an ignore log (``sources.ignore_log``), which the nightly
+audit reads when it is given the log's path. Each ``*_job(spark, base)`` reads its inputs from
 ``base`` and writes into a fresh folder of its own (see
 ``session.work_folder``), then returns what it wrote, read back.
 """
@@ -10,80 +10,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck import schemas
 from shelfcheck.operators import feedback as fb
 from shelfcheck.operators import ignore as ign
 from shelfcheck.session import work_folder
-from shelfcheck.sources.catalog import load_ignore_sources, load_submissions, read_table, table_path
+from shelfcheck.sources import ignore_log
+from shelfcheck.sources.catalog import load_ignore_sources, load_submissions, table_path
 from shelfcheck.streaming import feedback as stream
 
 
-def append_feedback(submissions: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Append accepted posts to the ignore log and rejects to the quarantine.
-
-    Appends only: rows already in the log are never rewritten, and a batch
-    with no accepted ids adds no rows.
-    """
+def append_feedback(submissions: DataFrame, log: str, quarantine_path: str) -> None:
+    """Append accepted posts to the ignore log and rejects to the quarantine."""
     submissions = submissions.persist()
     try:
-        fb.ignore_rows(submissions).write.mode("append").parquet(log_path)
+        ignore_log.append(fb.ignore_rows(submissions), log)
         fb.rejects(submissions).write.mode("append").parquet(quarantine_path)
     finally:
         submissions.unpersist()
 
 
-def read_log(spark: SparkSession, *paths: str) -> DataFrame:
-    """An ignore log spread over several folders, as one DataFrame."""
-    frames = [read_table(spark, path, schemas.IGNORE_LIST, strict=False, missing_ok=True) for path in paths]
-    out = frames[0].select(*ign.ENTRY_COLUMNS)
-    for frame in frames[1:]:
-        out = out.unionByName(frame.select(*ign.ENTRY_COLUMNS))
-    return out
-
-
 def append_job(spark: SparkSession, base: str) -> DataFrame:
-    """Append the posts in ``base`` to a new log folder; the whole log after."""
+    """Append the posts in ``base`` to a new log; the ignore list and the log after."""
     root = work_folder(spark, "ignore-append")
-    submissions = load_submissions(spark, table_path(base, "ignore_submissions"))
-    append_feedback(submissions, f"{root}/log", f"{root}/quarantine")
-    return read_log(spark, table_path(base, "ignore_list"), f"{root}/log")
-
+    append_feedback(load_submissions(spark, table_path(base, "ignore_submissions")), f"{root}/log", f"{root}/quarantine")
+    return load_ignore_sources(spark, base, log=f"{root}/log").ignore_list.select(*ign.ENTRY_COLUMNS)
 
-def compact_log(log: DataFrame, target: str) -> None:
-    """Write the compacted log to ``target``, which must not exist yet.
 
-    The old log is left untouched, so appenders and readers keep using it
-    during the rewrite; the new folder appears complete when the write
-    commits and then replaces the old one for readers.
-    """
-    ign.compact(log).write.mode("errorifexists").parquet(target)
+def compact_log(spark: SparkSession, log: str) -> None:
+    """Replace what is in the log by its compacted form; writers may go on meanwhile."""
+    ignore_log.replace_by(spark, log, ign.compact)
 
 
 def compaction_job(spark: SparkSession, base: str) -> DataFrame:
-    root = work_folder(spark, "ignore-compacted")
-    log = load_ignore_sources(spark, base).ignore_list
-    compact_log(log, f"{root}/log")
-    return read_table(spark, f"{root}/log", schemas.IGNORE_LIST, strict=False)
+    """Put the ignore list of ``base`` into a new log, compact it, and return the log."""
+    log = work_folder(spark, "ignore-compacted")
+    ignore_log.append(load_ignore_sources(spark, base).ignore_list, log)
+    compact_log(spark, log)
+    return ignore_log.read_log(spark, log)
 
 
 def stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the feedback stream over ``base`` until caught up; rows appended."""
     root = work_folder(spark, "ignore-stream")
     query = stream.ingest_feedback(
-        stream.read_submissions_stream(spark, base, "ignore_submissions.parquet"),
+        stream.read_submissions_stream(spark, table_path(base, "ignore_submissions")),
         f"{root}/log",
         f"{root}/quarantine",
         f"{root}/checkpoint",
     )
     query.awaitTermination()
-    return stream.read_stream_log(spark, f"{root}/log")
+    return ignore_log.read_log(spark, f"{root}/log").select(*ign.ENTRY_COLUMNS)
 
 
 def daily_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily-dismissals stream over ``base``; the daily totals."""
     root = work_folder(spark, "dismissals-daily")
     query = stream.count_daily_dismissals(
-        stream.read_submissions_stream(spark, base, "ignore_submissions.parquet"),
+        stream.read_submissions_stream(spark, table_path(base, "ignore_submissions")),
         f"{root}/partials",
         f"{root}/checkpoint",
     )

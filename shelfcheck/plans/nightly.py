@@ -7,17 +7,21 @@ rows and a lost executor never forces the whole audit to be recomputed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shelfcheck import schemas
 from shelfcheck.plans import analysis, publish
-from shelfcheck.plans.audit import DEFAULT_LIMIT, run_audit
+from shelfcheck.plans.audit import DEFAULT_LIMIT, audit_rows, run_audit
 from shelfcheck.session import work_folder
-from shelfcheck.sources.catalog import load_catalog, load_ignore_sources
+from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, table_path
 from shelfcheck.streaming import incremental_audit as inc
 from shelfcheck.streaming.feedback import read_stream
 
+logger = logging.getLogger(__name__)
+
 _LONGS = {"system_id", "bib_id", "copy_id", "creator_id", "editor_id", "deletor_id", "circ_lib"}
 
 EXPORT_SCHEMA = StructType(
@@ -48,13 +52,15 @@ def nightly_audit(
     out: str,
     limit: int = DEFAULT_LIMIT,
     fmt: str = "parquet",
+    ignore_log: str | None = None,
 ) -> dict[str, DataFrame]:
     """Run the audit and publish findings, manifests and pages under ``out``.
 
+    Copies dismissed in ``ignore_log`` since the last run are hidden as well.
     Returns the published outputs read back, plus the run summary.
     """
     catalog = load_catalog(spark, base)
-    ignore = load_ignore_sources(spark, base)
+    ignore = load_ignore_sources(spark, base, log=ignore_log)
     publish.write_findings(run_audit(catalog, ignore, limit=limit), f"{out}/findings", fmt)
     published = read_findings(spark, f"{out}/findings", fmt)
     outputs = {
@@ -70,6 +76,15 @@ def nightly_audit(
     return result
 
 
+def audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish an audit to a new folder, log the rows of each report, and return the findings."""
+    outputs = nightly_audit(spark, base, work_folder(spark, "audit"))
+    published = outputs["findings"]
+    for report, rows in sorted(published.groupBy("report_name").count().collect()):
+        logger.info("%s: %d rows published", report, rows)
+    return audit_rows(published)
+
+
 def export_job(spark: SparkSession, base: str) -> DataFrame:
     """Export the published findings to a new folder and read them back."""
     out = work_folder(spark, "findings-export")
@@ -82,7 +97,7 @@ def incremental_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the copies in ``base`` through the audit; all findings emitted."""
     root = work_folder(spark, "incremental-audit")
     catalog = load_catalog(spark, base)
-    copies = read_stream(spark, base, schemas.ITEM_COPY, "item_copy.parquet")
+    copies = read_stream(spark, table_path(base, "item_copy"), schemas.ITEM_COPY)
     query = inc.audit_copy_stream(catalog, copies, f"{root}/findings", f"{root}/seen", f"{root}/checkpoint")
     query.awaitTermination()
     return inc.read_findings(spark, f"{root}/findings")

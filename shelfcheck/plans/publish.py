@@ -31,6 +31,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    # An empty string is written as "", so it isn't taken for a missing value.
+    "nullValue": "\\N",
 }
 
 
@@ -133,7 +135,7 @@ def report_documents(
     ``row_no`` order per page; a page holds at most the capped rows.
     """
     links = link_columns()
-    layouts = {rule.report_name: ("bib_id", "copy_id", *rule.columns) for rule in rules}
+    layouts = {rule.report_name: ("system_id", "bib_id", "copy_id", *rule.columns) for rule in rules}
     row_html = None
     header_html = None
     for name, columns in layouts.items():

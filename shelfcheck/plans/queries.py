@@ -160,7 +160,9 @@ def ebook_bib_with_items(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_run(spark: SparkSession, base: str) -> DataFrame:
     """All ten reports per system, dismissed copies removed, capped at 15 and numbered."""
-    return A.audit_rows(A.run_audit(_catalog(spark, base), _ignore(spark, base)))
+    from shelfcheck.plans import nightly
+
+    return nightly.audit_job(spark, base)
 
 
 def flagged_copies(spark: SparkSession, base: str) -> DataFrame:
@@ -360,9 +362,9 @@ def dismissals_per_day_stream(spark: SparkSession, base: str) -> DataFrame:
 # --- publishing ------------------------------------------------------------
 
 
-def _published(spark: SparkSession, base: str):
+def _published(spark: SparkSession, base: str, record_text: bool = False):
     catalog = _catalog(spark, base)
-    return catalog, A.run_audit(catalog, _ignore(spark, base))
+    return catalog, A.run_audit(catalog, _ignore(spark, base), record_text=record_text)
 
 
 def report_manifest(spark: SparkSession, base: str) -> DataFrame:
@@ -393,7 +395,7 @@ def report_documents(spark: SparkSession, base: str) -> DataFrame:
     """One escaped HTML review page per system and report."""
     from shelfcheck.plans import publish
 
-    catalog, published = _published(spark, base)
+    catalog, published = _published(spark, base, record_text=True)
     return publish.report_documents(published, catalog.org_unit)
 
 

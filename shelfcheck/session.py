@@ -38,17 +38,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return conf or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; set ``fallback`` only when unset."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's own output, under the shared checkpoint folder.
 

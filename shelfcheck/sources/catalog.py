@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcheck import schemas
+from shelfcheck.sources.ignore_log import read_log
 
 
 class SchemaMismatch(ValueError):
@@ -66,24 +67,6 @@ def read_table(
         raise
 
 
-# Tables whose rows carry per-row regex work (labels, modifiers, record text).
-SPREAD_TABLES = ("item_copy", "call_number", "record_entry")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored as fewer splits than the session's parallelism.
-
-    A table written as one file with one row group is read by one task, and
-    every keyword and record-text test on it would run on one core. Such an
-    input is redistributed round-robin; an input that already has enough
-    splits (any table of real size) is left as it is, so no shuffle is added.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 @dataclass(frozen=True)
 class Catalog:
     """The seven catalogue tables an audit reads."""
@@ -134,8 +117,7 @@ def load_catalog(
     frames = {}
     for name, schema in schemas.CATALOG_TABLES.items():
         path = paths.get(name) or table_path(_require(base, name), name)
-        frame = read_table(spark, path, schema, strict=strict)
-        frames[name] = spread(frame) if name in SPREAD_TABLES else frame
+        frames[name] = read_table(spark, path, schema, strict=strict)
     return Catalog(**frames)
 
 
@@ -145,13 +127,19 @@ def load_ignore_sources(
     *,
     paths: dict[str, str] | None = None,
     strict: bool = False,
+    log: str | None = None,
 ) -> IgnoreSources:
-    """Read the ignore log and legacy files; a missing source counts as empty."""
+    """Read the ignore list and legacy files; a missing source counts as empty.
+
+    ``log`` names an ignore log (``sources.ignore_log``) whose rows are added.
+    """
     paths = paths or {}
     frames = {}
     for name, schema in schemas.IGNORE_TABLES.items():
         path = paths.get(name) or table_path(_require(base, name), name)
         frames[name] = read_table(spark, path, schema, strict=strict, missing_ok=True)
+    if log:
+        frames["ignore_list"] = frames["ignore_list"].unionByName(read_log(spark, log))
     return IgnoreSources(**frames)
 
 

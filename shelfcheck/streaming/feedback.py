@@ -17,35 +17,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcheck import schemas
 from shelfcheck.operators import feedback as fb
+from shelfcheck.sources.ignore_log import append
 
 BATCH_COLUMN = "batch"
 
 
-def read_stream(
-    spark: SparkSession,
-    folder: str,
-    schema,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A Parquet file stream over ``folder`` with a declared schema.
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever store it lies."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(where) and store.getFileStatus(where).isFile()
 
-    ``file_pattern`` keeps only matching file names, for folders shared by
-    several tables.
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet stream over a table with a declared schema.
+
+    ``path`` is the folder that the table's part files arrive in, or a single
+    file, which is read from its parent folder by name.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    if _is_file(spark, path):
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def read_submissions_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Reviewer form posts arriving as Parquet files in ``folder``."""
-    return read_stream(spark, folder, schemas.IGNORE_SUBMISSIONS, file_pattern, max_files_per_trigger)
+def read_submissions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reviewer form posts arriving as Parquet files."""
+    return read_stream(spark, path, schemas.IGNORE_SUBMISSIONS, max_files_per_trigger)
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -59,13 +60,17 @@ def ingest_feedback(
     checkpoint_path: str,
     *,
     available_now: bool = True,
+    stream_name: str = "stream",
 ) -> StreamingQuery:
-    """Start the stream that turns posts into ignore-log rows."""
+    """Start the stream that turns posts into rows of the ignore log at ``log_path``.
+
+    Streams that share a log need different names and keep them on a restart.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            fb.ignore_rows(batch).write.mode("overwrite").parquet(_batch_folder(log_path, batch_id))
+            append(fb.ignore_rows(batch), log_path, f"{stream_name}-{batch_id:012d}")
             fb.rejects(batch).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
         finally:
             batch.unpersist()
@@ -75,15 +80,6 @@ def ingest_feedback(
     return writer.start()
 
 
-def read_stream_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The rows the stream appended, with the ignore-log columns."""
-    from shelfcheck.sources.catalog import read_table
-
-    return read_table(spark, log_path, schemas.IGNORE_LIST, strict=False, missing_ok=True).select(
-        "report_name", "system_id", "copy_id", "submitted_at"
-    )
-
-
 def daily_partials(batch: DataFrame) -> DataFrame:
     """Per day, report and copy, the ignore rows of one batch."""
     return (

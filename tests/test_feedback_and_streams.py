@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcheck import schemas
 from shelfcheck.operators import feedback as fb
 from shelfcheck.operators import ignore as ign
 from shelfcheck.plans import ignore_jobs
+from shelfcheck.sources import ignore_log
 from shelfcheck.sources.catalog import load_submissions, table_path
 from shelfcheck.streaming import feedback as stream
 
@@ -61,12 +63,18 @@ def test_legacy_files_are_parsed_not_run(spark):
     body = (
         "insert into ignore_list\r\n values\r\n('DVD-mismatch', 10 ,501),( 'x' ,abc,0);"
         "INSERT INTO ignore_list VALUES ;"
-        "INSERT INTO ignore_list VALUES ('VHS-mismatch',-3,7);"
+        "INSERT INTO ignore_list VALUES ('VHS-mismatch',-3,7);INSERT INTO ignore_list VALUES ('a;b',1,2),('c',3,4);"
     )
     files = spark.createDataFrame([("20200102030405.sql", body)], schemas.IGNORE_FILES)
     got = _bag(ign.legacy_ignore_import(files).drop("file_name"))
     at = dt.datetime(2020, 1, 2, 3, 4, 5)
-    assert got == [("DVD-mismatch", 10, 501, at), ("VHS-mismatch", -3, 7, at), ("x", None, 0, at)]
+    assert got == [
+        ("DVD-mismatch", 10, 501, at),
+        ("VHS-mismatch", -3, 7, at),
+        ("a;b", 1, 2, at),
+        ("c", 3, 4, at),
+        ("x", None, 0, at),
+    ]
 
 
 def test_compaction_keeps_what_reports_hide(spark):
@@ -87,18 +95,22 @@ def test_append_job_only_adds(spark, data_root):
     assert existing.exceptAll(result).count() == 0
 
 
-def test_feedback_stream_survives_restart(spark, data_root, tmp_path):
-    base = os.path.join(data_root, "sf0.01")
-    expected = fb.ignore_rows(load_submissions(spark, table_path(base, "ignore_submissions")))
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_feedback_stream_survives_restart(spark, data_root, tmp_path, in_parts):
+    source = table_path(os.path.join(data_root, "sf0.01"), "ignore_submissions")
+    expected = fb.ignore_rows(load_submissions(spark, source))
+    if in_parts:
+        load_submissions(spark, source).repartition(3).write.parquet(str(tmp_path / "posts.parquet"))
+        source = str(tmp_path / "posts.parquet")
     for _ in range(2):
         query = stream.ingest_feedback(
-            stream.read_submissions_stream(spark, base, "ignore_submissions.parquet", max_files_per_trigger=1),
+            stream.read_submissions_stream(spark, source, max_files_per_trigger=1),
             str(tmp_path / "log"),
             str(tmp_path / "quarantine"),
             str(tmp_path / "checkpoint"),
         )
         query.awaitTermination()
-        got = stream.read_stream_log(spark, str(tmp_path / "log"))
+        got = ignore_log.read_log(spark, str(tmp_path / "log"))
         assert _bag(got) == _bag(expected)
 
 
