@@ -123,7 +123,7 @@ def bib_finding_rollup(catalog: Catalog) -> DataFrame:
 
 def label_prefix(label):
     """lower(label) without leading or trailing spaces, up to its first space."""
-    return F.substring_index(F.btrim(F.lower(label), F.lit(" ")), " ", 1)
+    return F.substring_index(F.btrim(F.lower(F.replace(label, F.lit("\u0130"), F.lit("i"))), F.lit(" ")), " ", 1)
 
 
 def call_number_prefix_profile(catalog: Catalog) -> DataFrame:

@@ -7,16 +7,17 @@ rows and a lost executor never forces the whole audit to be recomputed.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shelfcheck import schemas
-from shelfcheck.plans import analysis, publish
+from shelfcheck.plans import analysis, history, ignore_jobs, publish
 from shelfcheck.plans.audit import DEFAULT_LIMIT, audit_rows, run_audit
 from shelfcheck.session import work_folder
-from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, table_path
+from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, load_submissions, table_path
 from shelfcheck.streaming import incremental_audit as inc
 from shelfcheck.streaming.feedback import read_stream
 
@@ -76,15 +77,33 @@ def nightly_audit(
     return result
 
 
-def audit_job(spark: SparkSession, base: str) -> DataFrame:
-    """Publish an audit to a new folder, log the rows of each report, and return the findings."""
-    outputs = nightly_audit(spark, base, work_folder(spark, "audit"))
-    published = outputs["findings"]
+def nightly_job(spark: SparkSession, base: str) -> DataFrame:
+    """One night over the tables of ``base``, with a log and outputs of its own.
+
+    Takes in the new dismissals, compacts the ignore log, publishes the audit
+    and appends all findings to the finding log. Returns the published findings.
+    """
+    root = work_folder(spark, "night")
+    submissions = load_submissions(spark, table_path(base, "ignore_submissions"))
+    ignore_jobs.append_feedback(submissions, f"{root}/ignore-log", f"{root}/quarantine")
+    ignore_jobs.compact_log(spark, f"{root}/ignore-log")
+    outputs = nightly_audit(spark, base, f"{root}/published", ignore_log=f"{root}/ignore-log")
+    history.log_findings(load_catalog(spark, base), dt.datetime.now(), f"{root}/finding-log")
+    return _logged(outputs["findings"])
+
+
+def _logged(published: DataFrame) -> DataFrame:
     for report, rows in sorted(published.groupBy("report_name").count().collect()):
         logger.info("%s: %d rows published", report, rows)
     return audit_rows(published)
 
 
+def audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish an audit to a new folder, log the rows of each report, and return the findings."""
+    outputs = nightly_audit(spark, base, work_folder(spark, "audit"))
+    return _logged(outputs["findings"])
+
+
 def export_job(spark: SparkSession, base: str) -> DataFrame:
     """Export the published findings to a new folder and read them back."""
     out = work_folder(spark, "findings-export")

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcheck import schemas
 from shelfcheck.operators import facts as FA
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import hierarchy as H
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators import rules as R
 from shelfcheck.plans import audit as A
-from shelfcheck.sources.catalog import load_catalog, load_ignore_sources
+from shelfcheck.plans import history
+from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, read_table, table_path
 
 
 def _catalog(spark: SparkSession, base: str):
@@ -435,3 +437,42 @@ def copy_format_prediction(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import learning
 
     return learning.copy_format_prediction(_catalog(spark, base))
+
+
+# --- between runs ----------------------------------------------------------
+
+
+def _finding_log(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, table_path(base, "finding_log"), schemas.FINDING_LOG, strict=False, missing_ok=True)
+
+
+def finding_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Findings that are new, still open or resolved since the previous run."""
+    return history.finding_changes(_catalog(spark, base), _finding_log(spark, base))
+
+
+def correction_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """How many findings each system corrected, and how long that took."""
+    return history.correction_turnaround(_catalog(spark, base), _finding_log(spark, base))
+
+
+def dismissals_to_recheck(spark: SparkSession, base: str) -> DataFrame:
+    """Dismissed findings that were edited since, to be judged anew."""
+    return history.dismissals_to_recheck(_catalog(spark, base), _ignore(spark, base))
+
+
+def keyword_false_alarms(spark: SparkSession, base: str) -> DataFrame:
+    """How often each keyword of the rules meets findings that reviewers dismissed."""
+    return history.keyword_false_alarms(_catalog(spark, base), _ignore(spark, base))
+
+
+def label_keyword_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Label prefixes that newly appear among flagged copies."""
+    return history.label_keyword_drift(_catalog(spark, base), _finding_log(spark, base))
+
+
+def nightly_audit(spark: SparkSession, base: str) -> DataFrame:
+    """The nightly cycle: new dismissals, compaction, audit, publishing, finding log."""
+    from shelfcheck.plans import nightly
+
+    return nightly.nightly_job(spark, base)

@@ -104,6 +104,15 @@ IGNORE_FILES = _schema(
     ("body", StringType()),
 )
 
+FINDING_LOG = _schema(
+    ("run_at", TimestampNTZType()),
+    ("report_name", StringType()),
+    ("system_id", LongType()),
+    ("bib_id", LongType()),
+    ("copy_id", LongType()),
+    ("call_number_label", StringType()),
+)
+
 CATALOG_TABLES = {
     "item_copy": ITEM_COPY,
     "call_number": CALL_NUMBER,
