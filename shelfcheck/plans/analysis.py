@@ -9,6 +9,8 @@ is pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -309,47 +311,31 @@ CATALOG_LINKS = (
 def catalog_validation(catalog: Catalog) -> DataFrame:
     """Per link between catalogue tables, non-NULL references and dangling ones.
 
-    Each child table is scanned once: its links are resolved by successive
-    left joins against the parents' id sets, then counted in one aggregation.
+    Rows are counted per referenced id before they meet the parent table, so
+    an id that many rows name costs one row.
     """
     tables = catalog.tables()
     results = []
-    for child in dict.fromkeys(link[0] for link in CATALOG_LINKS):
-        links = [(column, parent) for table, column, parent in CATALOG_LINKS if table == child]
-        rows = tables[child].select(*[F.col(column).alias(f"ref_{i}") for i, (column, _) in enumerate(links)])
-        for i, (_, parent) in enumerate(links):
-            ids = tables[parent].select(F.col("id").alias(f"ref_{i}"), F.lit(True).alias(f"found_{i}")).distinct()
-            if parent in ("org_unit", "copy_location"):
-                ids = broadcast_when_small(ids, check=tables[parent])
-            rows = rows.join(ids, f"ref_{i}", "left")
-        aggregates = []
-        for i, _ in enumerate(links):
-            aggregates += [
-                F.count(f"ref_{i}").alias(f"checked_{i}"),
-                F.count(F.when(F.col(f"ref_{i}").isNotNull() & F.col(f"found_{i}").isNull(), F.lit(1))).alias(
-                    f"dangling_{i}"
-                ),
-            ]
-        counts = rows.agg(*aggregates)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(child).alias("child_table"),
-                        F.lit(column).alias("child_column"),
-                        F.lit(parent).alias("parent_table"),
-                        F.col(f"checked_{i}").cast("bigint").alias("rows_checked"),
-                        F.col(f"dangling_{i}").cast("bigint").alias("dangling"),
-                    )
-                    for i, (column, parent) in enumerate(links)
-                ]
+    for child, column, parent in CATALOG_LINKS:
+        named = tables[child].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(F.count("*").alias("n"))
+        ids = tables[parent].select("id").distinct().withColumn("found", F.lit(True))
+        if parent in ("org_unit", "copy_location"):
+            ids = broadcast_when_small(ids, check=tables[parent])
+        results.append(
+            named.join(ids, "id", "left")
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_checked"),
+                F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("dangling"),
+            )
+            .select(
+                F.lit(child).alias("child_table"),
+                F.lit(column).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+                "rows_checked",
+                "dangling",
             )
         )
-        results.append(counts.select(stacked.alias("link")).select("link.*"))
-    out = results[0]
-    for frame in results[1:]:
-        out = out.unionByName(frame)
-    return out
+    return reduce(DataFrame.unionByName, results)
 
 
 def catalog_load(spark: SparkSession, base: str) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators.facts import audit_facts, live
+from shelfcheck.session import work_folder
 from shelfcheck.sources.catalog import Catalog, IgnoreSources
 
 HASH_FEATURES = 1 << 14
@@ -72,9 +73,8 @@ def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:
     """Open findings scored by the probability reviewers would dismiss them.
 
     Trained on every flagged finding, labelled 1 when an effective entry
-    dismisses it. Returns the findings not yet dismissed with
-    ``dismissal_score`` and ``queue_rank`` (1 = most likely a real problem)
-    per report and system.
+    dismisses it. Returns the findings not yet dismissed with their
+    ``dismissal_score``; those with low scores are most likely real problems.
     """
     keys = fnd.ignore_keys(ign.effective_entries(ignore)).withColumn("dismissed", F.lit(1.0))
     rows = (
@@ -96,22 +96,23 @@ def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:
         rows.unpersist()
     scored = model.transform(rows.filter(F.col("dismissed") == 0.0))
     score = vector_to_array("probability")[1]
-    window = Window.partitionBy("report_name", "system_id").orderBy(F.col("dismissal_score").asc(), "copy_id")
-    return (
-        scored.select("report_name", "system_id", "bib_id", "copy_id", score.alias("dismissal_score"))
-        .withColumn("queue_rank", F.row_number().over(window))
-    )
+    return scored.select("report_name", "system_id", "bib_id", "copy_id", score.alias("dismissal_score"))
 
 
-def training_copies(catalog: Catalog) -> DataFrame:
-    """Live copies on records with exactly one non-NULL format: the labelled set."""
+def live_copy_tokens(catalog: Catalog) -> DataFrame:
+    """Live copies with their record's formats and their shelving tokens."""
     return (
         audit_facts(catalog, keyword_tests=False, with_system=False)
-        .filter(live() & (F.col("format_count") == 1) & F.col("format").isNotNull())
-        .withColumn("tokens", shelving_tokens())
+        .filter(live())
+        .select("copy_id", "bib_id", "format", "format_count", shelving_tokens().alias("tokens"))
     )
 
 
+def single_format(copies: DataFrame) -> DataFrame:
+    """Copies on records with exactly one non-NULL format: the labelled set."""
+    return copies.filter((F.col("format_count") == 1) & F.col("format").isNotNull())
+
+
 def format_model(training: DataFrame):
     """Multinomial naive Bayes over hashed shelving tokens.
 
@@ -128,33 +129,51 @@ def format_model(training: DataFrame):
     return labels, pipeline.fit(labels.transform(training))
 
 
+def in_half(half: int) -> Column:
+    """Whether a copy's record belongs to this half (0 or 1) of all records."""
+    return F.pmod(F.xxhash64("bib_id"), F.lit(2)) == half
+
+
 def copy_format_prediction(catalog: Catalog, min_confidence: float = 0.8) -> DataFrame:
-    """Predicted carrier format of every live copy, with mismatches marked.
+    """Predicted carrier format of every live copy, with new mismatches marked.
 
-    ``mismatch`` is true when the record has exactly one format, the
-    prediction differs from it and its confidence is at least
-    ``min_confidence``.
+    Each half of the records is judged by a model that learned from the other
+    half. ``mismatch`` is true when the record has exactly one format, the
+    prediction differs from it with at least ``min_confidence``, and no rule
+    flags the copy already (``flagged``).
     """
-    indexer, model = format_model(training_copies(catalog))
-    copies = (
-        audit_facts(catalog, keyword_tests=False, with_system=False)
-        .filter(live())
-        .withColumn("tokens", shelving_tokens())
-    )
-    predicted = model.transform(copies)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_format", labels=indexer.labels)
-    out = to_label.transform(predicted).select(
-        "copy_id",
-        "bib_id",
-        "format",
-        "format_count",
-        "predicted_format",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    spark = catalog.spark
+    path = work_folder(spark, "copy-tokens")
+    narrow = live_copy_tokens(catalog)
+    narrow.write.parquet(path)
+    copies = spark.read.schema(narrow.schema).parquet(path)
+    halves = []
+    for half in (0, 1):
+        indexer, model = format_model(single_format(copies).filter(in_half(1 - half)))
+        to_label = IndexToString(inputCol="prediction", outputCol="predicted_format", labels=indexer.labels)
+        halves.append(
+            to_label.transform(model.transform(copies.filter(in_half(half)))).select(
+                "copy_id",
+                "bib_id",
+                "format",
+                "format_count",
+                "predicted_format",
+                F.array_max(vector_to_array("probability")).alias("confidence"),
+            )
+        )
+    flagged = fnd.flag(catalog).select("copy_id").distinct().withColumn("flagged", F.lit(True))
+    return (
+        halves[0]
+        .unionByName(halves[1])
+        .join(flagged, "copy_id", "left")
+        .withColumn("flagged", F.coalesce("flagged", F.lit(False)))
+        .withColumn(
+            "mismatch",
+            (F.col("format_count") == 1)
+            & F.col("format").isNotNull()
+            & (F.col("predicted_format") != F.col("format"))
+            & (F.col("confidence") >= min_confidence)
+            & ~F.col("flagged"),
+        )
+        .select("copy_id", "bib_id", "format", "predicted_format", "confidence", "flagged", "mismatch")
     )
-    return out.withColumn(
-        "mismatch",
-        (F.col("format_count") == 1)
-        & F.col("format").isNotNull()
-        & (F.col("predicted_format") != F.col("format"))
-        & (F.col("confidence") >= min_confidence),
-    ).select("copy_id", "bib_id", "format", "predicted_format", "confidence", "mismatch")

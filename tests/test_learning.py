@@ -10,10 +10,10 @@ from shelfcheck.plans import learning
 from shelfcheck.sources import load_catalog
 
 
-def test_format_prediction_beats_majority_on_held_out_copies(spark, data_root):
+def test_format_prediction_beats_majority_on_held_out_records(spark, data_root):
     catalog = load_catalog(spark, os.path.join(data_root, "sf0.01"))
-    labelled = learning.training_copies(catalog)
-    train, test = labelled.randomSplit([0.7, 0.3], seed=3)
+    labelled = learning.single_format(learning.live_copy_tokens(catalog))
+    train, test = labelled.filter(learning.in_half(0)), labelled.filter(learning.in_half(1))
     indexer, model = learning.format_model(train)
     predicted = model.transform(test).withColumn("truth", F.col("format"))
     names = indexer.labels
@@ -32,6 +32,7 @@ def test_format_prediction_covers_every_live_copy(spark, data_root):
         catalog.call_number.filter(~F.col("deleted")).select(F.col("id").alias("call_number"), "record"), "call_number"
     ).join(catalog.record_entry.select(F.col("id").alias("record")), "record")
     assert out.count() == live.count()
+    assert out.filter("mismatch AND flagged").count() == 0
 
 
 def test_dismissal_model_learns_a_clear_signal(spark):
@@ -50,4 +51,3 @@ def test_dismissal_model_learns_a_clear_signal(spark):
     ).withColumn("desk", (F.col("location_name") == "Staff Desk").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="dismissal_score", labelCol="desk").evaluate(labelled)
     assert auc > 0.9
-    assert scored.filter(F.col("queue_rank") == 1).count() >= 1
