@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the graph, no node's neighbours are gathered in one
     place, and each round is written, so a lost executor costs one round.
     """
-    edges = _mark(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    larger_first = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = written(larger_first.where("a != b").distinct(), "links")
     before = None
     while (now := _digest(edges)) != before:
         before = now
@@ -27,15 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = larger.where("a != b").distinct()
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
-        edges = _mark(smaller.union(lowest).distinct())
+        edges = written(smaller.union(lowest).distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
 
 
-def _mark(edges: DataFrame) -> DataFrame:
-    return written(edges, "links")
-
-
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -148,7 +148,8 @@ def nearest(
     # A hash modulo a prime, as a fraction, stands for a random number that is the same on every run.
     part = chosen.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) <= sample / facts["n"] * 1_000_003)
     fitted_on = part.select("vector").limit(2 * sample).toArrow()["vector"].combine_chunks()
-    forest = spark.sparkContext.broadcast(fit(matrix(fitted_on) if len(fitted_on) else np.zeros((0, facts["width"])), facts["longest"], trees, depth))
+    known = matrix(fitted_on) if len(fitted_on) else np.zeros((0, facts["width"]))
+    forest = spark.sparkContext.broadcast(fit(known, facts["longest"], trees, depth))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +210,8 @@ def _compare(k: int):
                 least = np.partition(rough, len(ids) - n, axis=1)[:, len(ids) - n]
                 for q, (row, low) in enumerate(zip(rough, least, strict=True), start):
                     # Matrix products may round equal vectors differently; sums of rows don't.
-                    close = np.flatnonzero((row >= low - 1e-9 * (1 + abs(low))) & (row > -np.inf)) if np.isfinite(low) else np.flatnonzero(row > -np.inf)
+                    margin = 1e-9 * (1 + abs(low)) if np.isfinite(low) else 0.0
+                    close = np.flatnonzero((row >= low - margin) & (row > -np.inf))
                     score = (data[close] * wanted[q]).sum(axis=1)
                     best = np.lexsort((ids[close], -score))[:k]
                     found.append((np.full(len(best), own[q]), ids[close][best], score[best]))
