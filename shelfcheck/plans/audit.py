@@ -1,8 +1,8 @@
 """The audit: flag, assign to systems, drop dismissed copies, cap and number.
 
 ``run_audit`` is the nightly job's core. Every report's rows come from one
-shared pass over the copy facts (see ``operators.findings``), so running all
-ten reports costs about as much as running one.
+shared pass over the copy facts (see ``operators.findings``), so the tables
+are joined once for all ten.
 """
 
 from __future__ import annotations

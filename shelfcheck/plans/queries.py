@@ -8,7 +8,6 @@ function collects rows to the Spark driver. Tables are ``<base>/<name>.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcheck import schemas
 from shelfcheck.operators import facts as FA
