@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcheck.llm import decontamination, language, line_runs, packing, simhash
 from shelfcheck.llm.queries import learned_languages, rank_encoder, table
@@ -17,9 +18,9 @@ from shelfcheck.llm.storage import written
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are written in some language; record which."""
-    found = language.identify(docs, learned_languages(docs), output="_language")
-    return found.where(f"_language.lang != '{language.UNDETERMINED}'").select(
-        *("_language.lang" if c == "lang" else c for c in docs.columns)
+    found = language.identify(_as_one(docs), learned_languages(docs), "row.text")
+    return found.where(f"language.lang != '{language.UNDETERMINED}'").select(
+        *("language.lang" if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns)
     )
 
 
@@ -36,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold benchmark passages to a notable extent."""
-    found = decontamination.mark(docs, table(spark, folder, "benchmark"), output="_hits")
-    n_hit = decontamination.hit_words(found["_hits.hits"])
-    return found.where(~decontamination.contaminated(found["_hits.n_words"], n_hit)).select(*docs.columns)
+    found = decontamination.mark(_as_one(docs), table(spark, folder, "benchmark"), "row.text", output="found")
+    n_hit = decontamination.hit_words(found["found.hits"])
+    return found.where(~decontamination.contaminated(found["found.n_words"], n_hit)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,6 +56,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+def _as_one(docs: DataFrame) -> DataFrame:
+    """All columns in one, so that none meets a result of the same name."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.selectExpr(*("char_length(text) AS n_chars" if c == "n_chars" else f"`{c}`" for c in columns))
 

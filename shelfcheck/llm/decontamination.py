@@ -126,8 +126,9 @@ def mark(
         if k == 0:
             marked = docs.withColumn(output, found)
         else:
-            marked = written(marked.withColumn("_more", found), "benchmark-hits")
-            marked = marked.withColumn(output, _union(F.col(output), F.col("_more"))).drop("_more")
+            both = F.struct(F.col(output).alias("before"), found.alias("more"))
+            marked = written(marked.withColumn(output, both), "benchmark-hits")
+            marked = marked.withColumn(output, _union(F.col(output)["before"], F.col(output)["more"]))
     return marked
 
 

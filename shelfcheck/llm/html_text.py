@@ -38,7 +38,7 @@ CLOSED_BY = {
     "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
     "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")),
     "option": frozenset(("option",)),
-}
+}
 
 ARTICLE = frozenset(("article", "main"))
 AROUND = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog", "button"))

@@ -38,7 +38,7 @@ SCRIPT_STARTS = (
     (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"),
     (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "latin"),
     (0xFB07, "other"),
-)
+)
 SCRIPTS = tuple(dict.fromkeys(name for _, name in SCRIPT_STARTS))
 
 RESULT = "lang: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>"

@@ -71,7 +71,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
     ),
-}
+}
 #: Sentences that share words with notices but are none.
 ORDINARY = (
     "She renewed her driving license in June.", "The license was revoked after two warnings.",
@@ -84,7 +84,7 @@ ORDINARY = (
     "The bar lost its liquor license.", "Copies of the file can be found in the office.",
     "The following conditions are met by few schools.", "This program starts at eight and ends at noon.",
     "It is the law of the land.", "They are as they were and they will be with us for long.",
-)
+)
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|$)", re.MULTILINE)

@@ -105,20 +105,21 @@ def dedup_lines(
         dropped.append(runs.add(lines.where(after & until)))
     gone = (
         reduce(DataFrame.unionByName, dropped)
-        .groupBy(F.col("owner").alias("_owner"), F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set("at").alias("_gone"))
-    )
-    joined = docs.withColumn("_key", F.xxhash64(text)).join(
-        gone, (F.col(doc_id) == F.col("_owner")) & (F.col("_key") == F.col("_text_key")), "left"
+        .groupBy("owner", "text_key")
+        .agg(F.collect_set("at").alias("gone"))
     )
     # The lines are a column of their own, so that they are split once and not for each line.
-    split = joined.withColumn("_lines", own)
-    places = F.sequence(F.lit(0), F.size("_lines") - 1)
-    kept = F.transform(F.array_except(places, F.col("_gone")), lambda at: F.get("_lines", at))
-    return split.withColumns(
-        {
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-            text: F.array_join(F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(kept), "\n"),
-        }
-    ).drop("_key", "_owner", "_text_key", "_gone", "_lines")
+    # The other columns travel as one, whatever their names.
+    others = F.struct(F.lit(0), *(c for c in docs.columns if c != text)).alias("others")
+    rows = docs.select(F.col(doc_id).alias("owner"), F.xxhash64(text).alias("text_key"), own.alias("lines"), others)
+    joined = rows.join(gone, ["owner", "text_key"], "left")
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = F.transform(F.array_except(places, F.col("gone")), lambda at: F.get("lines", at))
+    new = {
+        text: F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
+    }
+    return joined.select(
+        *(new[c].alias(c) if c in new else F.col("others")[c].alias(c) for c in dict.fromkeys([*docs.columns, *new]))
+    )

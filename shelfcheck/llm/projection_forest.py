@@ -164,12 +164,14 @@ def nearest(
     for tree, leaf, n in members.groupBy("tree", "leaf").count().collect():
         sizes[tree, leaf] = n
     blocks = -(-sizes // BLOCK)
+    # Each tree holds every row once, so this many rows have k different ones beside the query.
+    rows = max(share * facts["n"], trees * k + 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, groups = [], []
             for q, query in enumerate(matrix(batch["vector"]) if len(batch) else []):
-                for tree, leaf in forest.value.open(query, sizes, share * facts["n"]):
+                for tree, leaf in forest.value.open(query, sizes, rows):
                     for block in range(int(blocks[tree, leaf])):
                         at.append(q)
                         groups.append((tree << depth | leaf) << 32 | block)

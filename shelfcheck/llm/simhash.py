@@ -224,9 +224,10 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     found = near_duplicates(docs, doc_id, text, **settings)
     first = (
         found.where("doc_id = component_id")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.min("text_key").alias("_text_key"))
+        .groupBy("doc_id")
+        .agg(F.min("text_key").alias("text_key"))
     )
-    keyed = docs.withColumn("_key", F.xxhash64(text))
-    kept = keyed.join(first, (F.col(doc_id) == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left_semi")
-    return kept.dropDuplicates([doc_id, "_key"]).drop("_key").union(docs.where(F.col(doc_id).isNull()))
+    # All columns travel as one, whatever their names.
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.struct("*").alias("row"))
+    kept = rows.join(first, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*").union(docs.where(F.col(doc_id).isNull()))

@@ -22,7 +22,7 @@ from shelfcheck.llm.components import connected_components
 from shelfcheck.llm.token_counts import CountTree
 from shelfcheck.llm.tokens import WIDTH
 
-SCHEMA = "doc_id long, text string, n_lines string, hits string, language string"
+SCHEMA = "doc_id long, text string, n_lines string, hits string, language string, owner string, text_key string"
 
 
 def made_up_texts(seed=5, n=120):
@@ -36,8 +36,8 @@ def made_up_texts(seed=5, n=120):
 @pytest.fixture(scope="module")
 def rows():
     texts = made_up_texts()
-    found = [(k, t, "kept", "kept", "kept") for k, t in enumerate(texts)]
-    return [*found, found[3], (None, texts[4], "kept", None, None), (None, None, None, None, None)]
+    found = [(k, t, *["kept"] * 5) for k, t in enumerate(texts)]
+    return [*found, found[3], (None, texts[4], "kept", *[None] * 4), (None,) * 7]
 
 
 @pytest.fixture(scope="module")

@@ -28,6 +28,9 @@ def test_nearest_vectors(spark):
         hits += len({r["vec_id"] for r in own} & set(np.lexsort((np.arange(1500), -score))[:20].tolist()))
     assert len(found) == 75 * 20 and hits >= 0.9 * len(found)
     assert projection_forest.nearest(given.limit(0), given["vec_id"] == 0).count() == 0
+    for n in (1, 12, 23):
+        few = given.where(f"vec_id < {n}")
+        assert projection_forest.nearest(few, few["vec_id"] == 0).count() == min(20, n - 1)
 
 
 PAGES = {
