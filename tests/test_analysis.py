@@ -83,7 +83,7 @@ def test_run_summary(catalog, ignore):
 def test_label_prefixes(catalog):
     assert _rows(analysis.call_number_prefix_profile(catalog), "prefix", "live_copies", "flagged_copies") == {
         ("dvd", 3, 3), ("vhs", 1, 1), ("fic", 2, 0), ("gen", 1, 0),
-    }
+    }
 
 
 def test_dangling_references(catalog):
@@ -112,5 +112,5 @@ def test_history(spark, built, catalog, ignore):
     assert alarms.count() == 43
     assert _rows(alarms.where(f"report_name = '{DVD}'"), "field", "flagged", "sole", "dismissed") == {
         ("label", 3, 3, 1), ("location", 0, 0, 0), ("modifier", 0, 0, 0),
-    }
+    }
     assert set(R.REPORT_NAMES) >= {r["report_name"] for r in alarms.collect()}
