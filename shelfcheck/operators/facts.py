@@ -137,16 +137,17 @@ def holdings(catalog: Catalog, keyword_tests: bool = True) -> DataFrame:
     )
 
 
-def audit_facts(catalog: Catalog, keyword_tests: bool = True, with_system: bool = True) -> DataFrame:
+def audit_facts(
+    catalog: Catalog, keyword_tests: bool = True, with_system: bool = True, held: DataFrame | None = None
+) -> DataFrame:
     """One wide row per copy on an existing call number and record.
 
     Carries the ``item_facts`` columns plus keyword tests, MARC flags, staff
     ids, location presence and, with ``with_system``, the copy's library
-    name and system.
+    name and system. ``held`` may be a stored result of ``holdings``.
     """
-    facts = copy_rows(catalog.item_copy, keyword_tests).join(
-        holdings(catalog, keyword_tests), "call_number_id", "inner"
-    )
+    held = held if held is not None else holdings(catalog, keyword_tests)
+    facts = copy_rows(catalog.item_copy, keyword_tests).join(held, "call_number_id", "inner")
     locations = broadcast_when_small(location_facts(catalog.copy_location, keyword_tests))
     facts = facts.join(locations, "location_id", "left").withColumn(
         "location_found", F.coalesce("location_found", F.lit(False))

@@ -117,6 +117,6 @@ def incremental_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_folder(spark, "incremental-audit")
     catalog = load_catalog(spark, base)
     copies = read_stream(spark, table_path(base, "item_copy"), schemas.ITEM_COPY)
-    query = inc.audit_copy_stream(catalog, copies, f"{root}/findings", f"{root}/seen", f"{root}/checkpoint")
+    query = inc.audit_copy_stream(catalog, copies, f"{root}/findings", f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
     return inc.read_findings(spark, f"{root}/findings")

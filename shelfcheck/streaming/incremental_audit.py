@@ -1,27 +1,33 @@
 """Streaming audit of copies as they arrive, against the current catalogue.
 
 Copies stream in; call numbers, records, formats, locations, staff and the
-organisation tree are static. Each micro-batch is evaluated with the same
-rule pass as the batch audit. Rules that look at other copies of the record
-(a live copy on the record) are re-evaluated for the records the batch
-touches, over every copy seen so far, and only findings not emitted by an
-earlier batch are added. Batches write into folders named by batch id with
-overwrite, so a replay after a restart neither loses nor repeats findings.
+organisation tree are static. What the rules need of records and call numbers
+is stored once, without the records' text, and each micro-batch is joined to it
+and evaluated with the same rule pass as the batch audit. A copy that would be
+a finding if its record had a live copy waits until one arrives; only those
+copies and the ids of the records in question are kept between batches. Batches
+write into folders named by batch id with overwrite, so a replay after a
+restart neither loses nor repeats findings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcheck import schemas
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import rules as R
+from shelfcheck.operators.facts import audit_facts, holdings, live
+from shelfcheck.session import work_folder
 from shelfcheck.sources.catalog import Catalog
 from shelfcheck.streaming.feedback import BATCH_COLUMN, _batch_folder
 
 FINDING_COLUMNS = ("report_name", "copy_id", "bib_id", "system_id")
+RECORDS_SCHEMA = "bib_id bigint"
 FINDINGS_SCHEMA = "report_name string, copy_id bigint, bib_id bigint, system_id bigint"
 
 
@@ -39,57 +45,70 @@ def _read_batches(spark: SparkSession, root: str, schema, upto: int) -> DataFram
 
 def audit_batch(
     catalog: Catalog,
+    held: DataFrame,
     batch: DataFrame,
     batch_id: int,
-    seen_path: str,
+    state_path: str,
     findings_path: str,
-    rules=R.BUILT_IN_RULES,
+    rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
 ) -> None:
-    """Evaluate one batch of copies and write its new findings."""
+    """Evaluate one batch of copies and write its new findings.
+
+    ``held``: the stored result of ``holdings``.
+    """
     spark = batch.sparkSession
-    batch = batch.select(*[f.name for f in schemas.ITEM_COPY.fields])
-    batch.write.mode("overwrite").parquet(_batch_folder(seen_path, batch_id))
-
-    own = [rule for rule in rules if R.LIVE_RECORD not in rule.requires]
-    shared = [rule for rule in rules if R.LIVE_RECORD in rule.requires]
-    frames = []
-    if own:
-        frames.append(fnd.flag(catalog.replace(item_copy=batch), own).select(*FINDING_COLUMNS))
-    if shared:
-        records = catalog.call_number.select(F.col("id").alias("call_number"), F.col("record"))
-        touched = batch.select("call_number").join(records, "call_number").select("record").distinct()
-        seen = _read_batches(spark, seen_path, schemas.ITEM_COPY, batch_id)
-        seen_touched = seen.join(records, "call_number").join(touched, "record", "left_semi").drop("record")
-        earlier = _read_batches(spark, findings_path, FINDINGS_SCHEMA, batch_id - 1).select("report_name", "copy_id")
-        fresh = (
-            fnd.flag(catalog.replace(item_copy=seen_touched), shared)
-            .select(*FINDING_COLUMNS)
-            .join(earlier, ["report_name", "copy_id"], "left_anti")
-        )
-        frames.append(fresh)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    out.write.mode("overwrite").parquet(_batch_folder(findings_path, batch_id))
+    live_path, waiting_path = f"{state_path}/live", f"{state_path}/waiting"
+    facts = audit_facts(catalog.replace(item_copy=batch), held=held).persist()
+    try:
+        beside_deleted = held.filter("cn_deleted").select("bib_id")
+        live_now = facts.filter(live()).select("bib_id").distinct().join(beside_deleted, "bib_id", "left_semi")
+        live_now.write.mode("overwrite").parquet(_batch_folder(live_path, batch_id))
+        live_so_far = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id)
+        found = fnd.flag(catalog, rules, facts=facts, live_records=live_so_far).select(*FINDING_COLUMNS)
+
+        # What only lacks a live copy on its record waits for one to arrive.
+        if relaxed := [_without_live_record(rule) for rule in rules if R.LIVE_RECORD in rule.requires]:
+            waiting = (
+                fnd.flag(catalog, relaxed, facts=facts)
+                .select(*FINDING_COLUMNS)
+                .join(found.select("report_name", "copy_id"), ["report_name", "copy_id"], "left_anti")
+            )
+            waiting.write.mode("overwrite").parquet(_batch_folder(waiting_path, batch_id))
+            newly_live = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id).join(
+                _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id - 1), "bib_id", "left_anti"
+            )
+            earlier = _read_batches(spark, waiting_path, FINDINGS_SCHEMA, batch_id - 1)
+            found = found.unionByName(earlier.join(newly_live, "bib_id", "left_semi").select(*FINDING_COLUMNS))
+        found.write.mode("overwrite").parquet(_batch_folder(findings_path, batch_id))
+    finally:
+        facts.unpersist()
+
+
+def _without_live_record(rule: R.Rule) -> R.Rule:
+    return replace(rule, requires=tuple(name for name in rule.requires if name != R.LIVE_RECORD))
 
 
 def audit_copy_stream(
     catalog: Catalog,
     copies: DataFrame,
     findings_path: str,
-    seen_path: str,
+    state_path: str,
     checkpoint_path: str,
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental audit over a stream of copies."""
+    """Start the incremental audit over a stream of copies.
+
+    Records and call numbers are read once, at the start; a restart sees the
+    catalogue as it is then.
+    """
+    spark = catalog.spark
+    held_path = work_folder(spark, "holdings")
+    holdings(catalog).write.parquet(held_path)
+    held = spark.read.parquet(held_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            audit_batch(catalog, batch, batch_id, seen_path, findings_path)
-        finally:
-            batch.unpersist()
+        audit_batch(catalog, held, batch, batch_id, state_path, findings_path)
 
     writer = copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -11,10 +11,12 @@ from builder import CatalogBuilder
 
 from shelfcheck import schemas
 from shelfcheck.operators import ignore as ign
+from shelfcheck.operators.facts import holdings
 from shelfcheck.plans import audit, ignore_jobs, nightly, publish
 from shelfcheck.sources import ignore_log
 from shelfcheck.sources.catalog import table_path
 from shelfcheck.streaming import feedback as stream
+from shelfcheck.streaming import incremental_audit
 
 T = dt.datetime(2026, 1, 2)
 REPORT = "DVD-mismatch"
@@ -104,3 +106,20 @@ def test_streamed_copies_in_part_files_give_the_batch_findings(spark, data_root,
     from shelfcheck.plans import queries
 
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, queries.flagged_copies(spark, source).collect()))
+
+
+def test_copy_waits_for_a_live_copy_on_its_record(spark, tmp_path):
+    built = CatalogBuilder()
+    waits = built.copy(bib_id=50, online=True, formats=("ebook",), cn_deleted=True)
+    alive = built.copy(bib_id=50, online=True)
+    never = built.copy(bib_id=60, online=True, formats=("ebook",), cn_deleted=True)
+    catalog = built.catalog(spark)
+    expected = sorted(map(tuple, audit.flagged_copies(catalog).collect()))
+    assert {waits, alive} <= {row[1] for row in expected} and never not in {row[1] for row in expected}
+    held = holdings(catalog)
+    # The last batch is evaluated twice, as after a restart.
+    for number, copy in enumerate((waits, never, alive)):
+        for _ in range(1 + (copy == alive)):
+            batch = catalog.item_copy.where(f"id = {copy}")
+            incremental_audit.audit_batch(catalog, held, batch, number, str(tmp_path / "state"), str(tmp_path / "found"))
+    assert sorted(map(tuple, incremental_audit.read_findings(spark, str(tmp_path / "found")).collect())) == expected
