@@ -79,15 +79,12 @@ def flag(
     *,
     require_system: bool = True,
     facts: DataFrame | None = None,
-    live_records: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (rule, copy) meeting the rule, before dismissals and cap.
 
     Columns: ``report_name, arms, system_id, system_shortname, bib_id,
     copy_id, creator, label, format, edit_date, barcode, circ_lib,
-    library_name`` and the staff ids and emails the rules need.
-    ``live_records`` may name (``bib_id``) the records with both a live copy
-    and a deleted call number; they are looked up otherwise.
+    library_name, live`` and the staff ids and emails the rules need.
     """
     facts = facts if facts is not None else audit_facts(catalog)
     compiled = [rule.compile() for rule in rules]
@@ -102,11 +99,15 @@ def flag(
     if any(R.LIVE_RECORD in rule.requires for rule in rules):
         # A live copy meets the test itself. Others can only hang on deleted
         # call numbers, so only the records of those are looked up.
-        if live_records is None:
-            beside_deleted = catalog.call_number.filter("deleted").select(F.col("record").alias("bib_id"))
-            live_records = live_holdings(catalog).select("bib_id").join(beside_deleted, "bib_id", "left_semi")
-        live_beside = live_records.distinct().withColumn("live_beside", F.lit(True))
-        candidates = candidates.join(live_beside, "bib_id", "left").withColumn(
+        beside_deleted = catalog.call_number.filter("deleted").select(F.col("record").alias("bib_id"))
+        live_records = (
+            live_holdings(catalog)
+            .select("bib_id")
+            .join(beside_deleted, "bib_id", "left_semi")
+            .distinct()
+            .withColumn("live_beside", F.lit(True))
+        )
+        candidates = candidates.join(live_records, "bib_id", "left").withColumn(
             R.LOOKUP_FLAGS[R.LIVE_RECORD], live() | F.coalesce("live_beside", F.lit(False))
         )
 
@@ -139,6 +140,7 @@ def flag(
             "barcode",
             "circ_lib",
             "library_name",
+            live().alias("live"),
             *staff,
         )
         .select(F.col("hit.report_name").alias("report_name"), F.col("hit.arms").alias("arms"), "*")

@@ -4,8 +4,8 @@ Copies stream in; call numbers, records, formats, locations, staff and the
 organisation tree are static. What the rules need of records and call numbers
 is stored once, without the records' text, and each micro-batch is joined to it
 and evaluated with the same rule pass as the batch audit. A copy that would be
-a finding if its record had a live copy waits until one arrives; only those
-copies and the ids of the records in question are kept between batches. Batches
+a finding if its record had a live copy waits until one arrives; only such
+findings and the ids of the records in question are read again. Batches
 write into folders named by batch id with overwrite, so a replay after a
 restart neither loses nor repeats findings.
 """
@@ -29,6 +29,7 @@ from shelfcheck.streaming.feedback import BATCH_COLUMN, _batch_folder
 FINDING_COLUMNS = ("report_name", "copy_id", "bib_id", "system_id")
 RECORDS_SCHEMA = "bib_id bigint"
 FINDINGS_SCHEMA = "report_name string, copy_id bigint, bib_id bigint, system_id bigint"
+POSSIBLE_SCHEMA = f"{FINDINGS_SCHEMA}, needs_live boolean"
 
 
 def _read_batches(spark: SparkSession, root: str, schema, upto: int) -> DataFrame:
@@ -57,32 +58,33 @@ def audit_batch(
     ``held``: the stored result of ``holdings``.
     """
     spark = batch.sparkSession
-    live_path, waiting_path = f"{state_path}/live", f"{state_path}/waiting"
+    live_path, possible_path = f"{state_path}/live", f"{state_path}/possible"
+    on_live_records = [rule.report_name for rule in rules if R.LIVE_RECORD in rule.requires]
     facts = audit_facts(catalog.replace(item_copy=batch), held=held).persist()
     try:
         beside_deleted = held.filter("cn_deleted").select("bib_id")
         live_now = facts.filter(live()).select("bib_id").distinct().join(beside_deleted, "bib_id", "left_semi")
         live_now.write.mode("overwrite").parquet(_batch_folder(live_path, batch_id))
-        live_so_far = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id)
-        found = fnd.flag(catalog, rules, facts=facts, live_records=live_so_far).select(*FINDING_COLUMNS)
-
-        # What only lacks a live copy on its record waits for one to arrive.
-        if relaxed := [_without_live_record(rule) for rule in rules if R.LIVE_RECORD in rule.requires]:
-            waiting = (
-                fnd.flag(catalog, relaxed, facts=facts)
-                .select(*FINDING_COLUMNS)
-                .join(found.select("report_name", "copy_id"), ["report_name", "copy_id"], "left_anti")
-            )
-            waiting.write.mode("overwrite").parquet(_batch_folder(waiting_path, batch_id))
-            newly_live = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id).join(
-                _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id - 1), "bib_id", "left_anti"
-            )
-            earlier = _read_batches(spark, waiting_path, FINDINGS_SCHEMA, batch_id - 1)
-            found = found.unionByName(earlier.join(newly_live, "bib_id", "left_semi").select(*FINDING_COLUMNS))
-        found.write.mode("overwrite").parquet(_batch_folder(findings_path, batch_id))
+        # A live copy is one on its record; others may have to wait for one.
+        needs_live = F.col("report_name").isin(*on_live_records) & ~F.col("live")
+        possible = fnd.flag(catalog, [_without_live_record(rule) for rule in rules], facts=facts)
+        possible.select(*FINDING_COLUMNS, needs_live.alias("needs_live")).write.mode("overwrite").parquet(
+            _batch_folder(possible_path, batch_id)
+        )
     finally:
         facts.unpersist()
 
+    live_before = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id - 1)
+    live_so_far = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id)
+    own = spark.read.schema(POSSIBLE_SCHEMA).parquet(_batch_folder(possible_path, batch_id))
+    waiting = _read_batches(spark, possible_path, POSSIBLE_SCHEMA, batch_id - 1).filter("needs_live")
+    found = (
+        own.filter("NOT needs_live")
+        .unionByName(own.filter("needs_live").join(live_so_far, "bib_id", "left_semi"))
+        .unionByName(waiting.join(live_so_far.join(live_before, "bib_id", "left_anti"), "bib_id", "left_semi"))
+    )
+    found.select(*FINDING_COLUMNS).write.mode("overwrite").parquet(_batch_folder(findings_path, batch_id))
+
 
 def _without_live_record(rule: R.Rule) -> R.Rule:
     return replace(rule, requires=tuple(name for name in rule.requires if name != R.LIVE_RECORD))
