@@ -45,22 +45,46 @@ AROUND = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog"
 ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "menu", "alert"))
 #: Words of class names and ids that mark what surrounds an article.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|login|masthead|"
+    r"(?<![^\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|login|masthead|"
     r"menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s_-])",
+    r"sponsor\w*|subscribe|tags|toolbar|widget)(?![^\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell what a page has beside its text, such as "has-sidebar"; they stand on wrappers of the whole page.
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:has|hide|no|show|with|without)[_-]\S+", re.IGNORECASE)
+HEADER_NAMES = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
+#: Elements and names of parts that hold articles of their own, such as comments and teasers.
+OTHERS = frozenset(("nav", "footer", "aside", "menu", "dialog"))
+OTHERS_NAMES = re.compile(
+    r"(?<!\S)(?:(?:comments?|promo\w*|related|sponsor\w*|widget)(?![^\s_-])|sidebar(?!\S))", re.IGNORECASE
+)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "around")
 
 
+#: How an element is marked: not at all, as surroundings, or as surroundings in which even an <article> isn't the page's own.
+NOT_AROUND, AROUND_ARTICLE, AROUND_OTHERS = range(3)
+
+
+def _around(tag: str, named: dict[str, str], article: bool) -> int:
+    """The mark that an element gets from its own tag, role and names."""
+    names = LAYOUT_NAMES.sub(" ", f"{named.get('class', '')} {named.get('id', '')}")
+    if article:
+        # A heading area inside an article belongs to it.
+        names = HEADER_NAMES.sub(" ", names)
+    if tag in OTHERS or OTHERS_NAMES.search(names):
+        return AROUND_OTHERS
+    away = (tag in AROUND and not (tag == "header" and article)) or named.get("role") in ROLES or AROUND_NAMES.search(names)
+    return AROUND_ARTICLE if away else NOT_AROUND
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, link words, in article, around it) for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
         self.count: Counter[str] = Counter()
         self.silent = self.links = self.linked = 0
         self.parts: list[str] = []
@@ -68,8 +92,8 @@ class _Blocks(HTMLParser):
     def _flush(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            _, article, around = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), article, around))
+            _, article, around = self.open[-1] if self.open else ("", False, NOT_AROUND)
+            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), article, around > NOT_AROUND))
         self.parts, self.linked = [], 0
 
     def _close(self, at: int) -> None:
@@ -97,15 +121,15 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, article, around = self.open[-1] if self.open else ("", False, False)
+        _, article, around = self.open[-1] if self.open else ("", False, NOT_AROUND)
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        away = (
-            # A heading area inside an article belongs to it.
-            (tag in AROUND and not (tag == "header" and article))
-            or named.get("role") in ROLES
-            or any(AROUND_NAMES.search(named.get(k, "")) for k in ("class", "id"))
-        )
-        self.open.append((tag, article or tag in ARTICLE or named.get("role") in ARTICLE, around or (away and tag != "body")))
+        opens = named.get("role") if named.get("role") in ARTICLE else tag if tag in ARTICLE else None
+        if tag != "body":
+            around = max(around, _around(tag, named, article))
+        # A wrapper's mark doesn't hold for the article in it.
+        if opens == "main" or (opens and around < AROUND_OTHERS):
+            around = NOT_AROUND
+        self.open.append((tag, article or opens is not None, around))
         self.count[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -165,6 +189,12 @@ EXAMPLES = (
     the first one came out of the old press in the back room</a><td class=keep>In
     the spring of that year the old mill was sold to a group of weavers, who kept it running for three decades and taught
     their craft to anybody who asked.</table><div><a>Previous</a> <a>Next</a></div><div>Imprint</div>""",
+    """<div class="page has-sidebar"><div id=sidebar-right><article><header class="entry-header"><h1 class=keep>Bees on the
+    roof of the town hall</h1></header><p class=keep>Two hives were carried up the stairs on Monday, and the first honey
+    is expected by the end of July.</p></article></div><div class=sidebar><p>Our weekly letter brings the best stories of
+    the town to your door.</p></div></div>""",
+    """<div class=no-sidebar><div><h1 class=keep>A short history of the village well and its keepers</h1><p class=keep>The
+    well was dug by hand in a dry summer and gave clear water to the whole village for two centuries.</p></div></div>""",
 )
 
 

@@ -55,6 +55,21 @@ def test_page_text(spark, tree):
     assert [r["text"] for r in found] == list(PAGES.values())
 
 
+def test_wrappers_named_after_their_layout_keep_the_article(tree):
+    body = "<p>The old bridge was closed on Friday, and nobody knows when it will open again.</p>"
+    text = "The old bridge was closed on Friday, and nobody knows when it will open again."
+    for wrapper in ("has-sidebar", "no-sidebar", "layout--with-sidebar", "sidebar-right", "page-header-fixed"):
+        for inner in ("article", "main"):
+            assert html_text.extract_text(tree, f"<div class='{wrapper}'><{inner}>{body}</{inner}></div>") == text
+    assert html_text.extract_text(tree, f"<div id=no-sidebar><div>{body}</div></div>") == text
+    for header in ("<header class='entry-header'>", "<div class='post-header'>"):
+        page = f"<article>{header}<h1>Bridge closed</h1></{header[1:].split()[0]}>{body}</article>"
+        assert html_text.extract_text(tree, page) == f"Bridge closed\n{text}"
+    for around in ("aside", "div class=comments", "div class=related-posts", "div class=sidebar"):
+        page = f"<main>{body}<{around}><article>{body}</article></{around.split()[0]}></main>"
+        assert html_text.extract_text(tree, page) == text
+
+
 def test_tree_agrees_with_its_examples(tree):
     labelled = html_text.labelled_blocks()
     assert sum(html_text._keeps(tree, features) == label for features, label in labelled) == len(labelled)
