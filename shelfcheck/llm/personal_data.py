@@ -34,7 +34,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[:=#]")
 _LABEL = re.compile(r"([^\W\d_]{2,24}) ?$")
 _OPENING = re.compile(r" ?[\"'(<]?")
-_VALUE = re.compile(r"[^\s\"'()<>,;]{3,64}")
+# Groups of digits, some in brackets, joined by blanks, dots, hyphens or slashes.
+_GROUP = r"(?:\([0-9][0-9 ./-]*+\)|[0-9]++)"
+_NUMBER = re.compile(rf"(?<![\w./@-])\+?{_GROUP}(?:(?: ?[-/] ?|[ .\xa0])?+{_GROUP})*(?![./@_-]*\w)")
+# It ends where another label or parameter begins, so that no text is read for two labels.
+_VALUE = re.compile(r"(?:[^\s\"'()<>,;&=#:]|(?<![^\W\d_]):){3,}+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 SPAN = "struct<kind: int, start: bigint, end: bigint>"
@@ -75,6 +79,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
+def _value(text: str, start: int) -> tuple[int, int]:
+    """Start and end of the value at ``start``, which may stand behind an opening bracket."""
+    # "(030) 1234567" begins with its bracket, "(030 1234567)" behind it.
+    if text[start - 1] == "(" and (number := _NUMBER.match(text, start - 1)) and number[0].find(")") < len(number[0]) - 1:
+        return number.span()
+    if (number := _NUMBER.match(text, start)) and len(number[0]) >= 3:
+        return number.span()
+    value = _VALUE.match(text, start)
+    return start, start + len(value[0].rstrip(".:!?")) if value else start
+
+
 def labelled_fields(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Values behind a word and a colon, equals or number sign; with their kind if they are in ``base``."""
     known = {start: (end, kind) for start, end, kind in reversed(base)}
@@ -84,8 +99,8 @@ def labelled_fields(text: str, base: list[tuple[int, int, int]]) -> Iterator[dic
             continue
         start = _OPENING.match(text, mark.end()).end()
         end, kind = known.get(start, (start, None))
-        if kind is None and (value := _VALUE.match(text, start)):
-            end += len(value[0].rstrip(".:!?"))
+        if kind is None:
+            start, end = _value(text, start)
         if end > start:
             yield {"label": label[1].lower(), "value": text[start:end], "start": start, "end": end, "kind": kind}
 

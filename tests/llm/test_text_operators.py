@@ -201,6 +201,16 @@ def test_personal_data_by_form_and_label(spark):
     assert spans[51] == spans[52] == spans[53] == [] and spans[54] == [("card", 0, 19)]
 
 
+def test_labelled_values_are_read_whole():
+    # Made-up numbers.
+    for value in ("030 123 4567", "(030) 1234567", "12 34 56 78 90", "030.123.4567", "0 30 / 12-34", "555-CALL-NOW", "7" * 90, "x1" * 50):
+        for text in (f"Tel: {value}", f"Tel: {value}. 12 people came", f"Tel: {value}, fax: none", f"see tel={value}&id=5"):
+            found = next(f for f in personal_data.scan(text)["fields"] if f["label"] == "tel")
+            assert text[found["start"] : found["end"]] == value, text
+    inside = personal_data.scan("Tel: (030 1234567)")["fields"][0]
+    assert (inside["start"], inside["end"]) == (6, 17)
+
+
 def test_licences(spark, docs):
     texts = ["Some words.\nReleased under the MIT License.", "His driving license was found.", None, "Licensed under CC BY-NC 4.0. Enjoy."]
     given = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
