@@ -1,11 +1,12 @@
 """Finds personal data by form, and more of it by the labels it stands behind.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form. They are also the seeds of a bootstrap: labels that mostly stand
-before known values ("phone: ...") are patterns to trust, values behind
-trusted labels are believed in turn, and so on over the graph of labels and
-values. Values behind labels trusted at the end are reported too, so that a
-number written in an unusual way is found where numbers are expected.
+their form. They are also the seeds of a bootstrap: labels ("phone: ...") and
+neighbouring words ("call ...") that mostly stand beside known values are
+patterns to trust, values beside trusted patterns are believed and support
+further patterns in turn, and so on over the graph of patterns and values.
+Values beside patterns trusted at the end are reported too, so that a number
+written in an unusual way is found where numbers are expected.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from shelfcheck.llm.storage import written
 #: In the order that decides between spans with equal starts.
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: Share of a label's values that must be known, and how many different seeds it needs.
+#: Share of known and believed values in the evidence on a label, and how many different ones it needs.
 TRUST, MIN_SEEDS = 0.8, 5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,10 +40,16 @@ _GROUP = r"(?:\([0-9][0-9 ./-]*+\)|[0-9]++)"
 _NUMBER = re.compile(rf"(?<![\w./@-])\+?{_GROUP}(?:(?: ?[-/] ?|[ .\xa0])?+{_GROUP})*(?![./@_-]*\w)")
 # It ends where another label or parameter begins, so that no text is read for two labels.
 _VALUE = re.compile(r"(?:[^\s\"'()<>,;&=#:]|(?<![^\W\d_]):){3,}+")
+#: Words before and behind a value. In a label made of them, "_" stands for the value.
+_BEFORE = re.compile(r"(?:([^\W\d_]{1,24}) )?([^\W\d_]{2,24}) [\"'(<]?$")
+_BEHIND = re.compile(r"[\"')>]? \(?([^\W\d_]{2,24})(?!\w)")
+_MARKED = re.compile(r"[:=#] ?[\"'(<]?$")
+# Dates, and four short groups as in versions and addresses.
+_NO_PHONE = re.compile(r"[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 SPAN = "struct<kind: int, start: bigint, end: bigint>"
-FIELD = "struct<label: string, value: string, start: bigint, end: bigint, kind: int>"
+FIELD = "struct<label: string, value: string, start: bigint, end: bigint, kind: int, form: int>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -90,6 +97,24 @@ def _value(text: str, start: int) -> tuple[int, int]:
     return start, start + len(value[0].rstrip(".:!?")) if value else start
 
 
+def _form(value: str) -> int | None:
+    """The kind that a value not known by its form could still be."""
+    if "@" in value[1:-1]:
+        return 0
+    digits = sum(c.isdigit() for c in value)
+    if 7 <= digits <= 15 and not any(c.isalpha() for c in value) and not _NO_PHONE.fullmatch(value):
+        return 3
+    return None
+
+
+def _field(text: str, label: str, start: int, end: int, kind: int | None) -> dict:
+    value = text[start:end]
+    form = _form(value) if kind is None else kind
+    # However a number is grouped, it is the same value.
+    same = "".join(filter(str.isdigit, value)) if form in (2, 3) else value
+    return {"label": label.lower(), "value": same, "start": start, "end": end, "kind": kind, "form": form}
+
+
 def labelled_fields(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Values behind a word and a colon, equals or number sign; with their kind if they are in ``base``."""
     known = {start: (end, kind) for start, end, kind in reversed(base)}
@@ -102,7 +127,30 @@ def labelled_fields(text: str, base: list[tuple[int, int, int]]) -> Iterator[dic
         if kind is None:
             start, end = _value(text, start)
         if end > start:
-            yield {"label": label[1].lower(), "value": text[start:end], "start": start, "end": end, "kind": kind}
+            yield _field(text, label[1], start, end, kind)
+
+
+def neighbour_fields(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """What is in ``base`` and all other numbers, once for each pattern of words beside them."""
+    spans, done = list(base), 0
+    taken = sorted((start, end) for start, end, _ in base)
+    for m in _NUMBER.finditer(text):
+        while done < len(taken) and taken[done][1] <= m.start():
+            done += 1
+        if done == len(taken) or taken[done][0] >= m.end():
+            # A number that is all in brackets stands inside them.
+            inside = m[0][0] == "(" and m[0].find(")") == len(m[0]) - 1
+            spans.append((m.start() + inside, m.end() - inside, None))
+    for start, end, kind in spans:
+        labels = []
+        if not _MARKED.search(text, max(0, start - 3), start) and (words := _BEFORE.search(text, max(0, start - 52), start)):
+            labels.append(f"{words[2]} _")
+            if words[1]:
+                labels.append(f"{words[1]} {words[2]} _")
+        if word := _BEHIND.match(text, end):
+            labels.append(f"_ {word[1]}")
+        for label in labels:
+            yield _field(text, label, start, end, kind)
 
 
 def scan(text: str | None) -> dict:
@@ -110,41 +158,56 @@ def scan(text: str | None) -> dict:
     base = base_spans(text)
     return {
         "base": [{"kind": kind, "start": start, "end": end} for start, end, kind in base],
-        "fields": list(labelled_fields(text, base)),
+        "fields": [*labelled_fields(text, base), *neighbour_fields(text, base)],
     }
 
 
 def trusted_labels(fields: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, min_seeds: int = MIN_SEEDS) -> DataFrame:
     """(label, kind) of the labels whose values are mostly known or believed.
 
-    ``fields``: label, value, kind (null if not known by form). A label's
-    score is the mean belief in its different values; a known value counts 1,
-    any other as much as the best label it stands behind.
+    ``fields``: label, value, kind (null if not known by form) and form (the
+    kind that the value could be). Different values that are known, or believed
+    since they stand beside a trusted label, speak for a label; those that
+    can't be personal data speak against it, and others that could be don't
+    count. Values of another kind speak against a label of neighbouring words.
     """
-    links = written(fields.groupBy("label", "value").agg(F.max("kind").alias("kind")), "labelled-values")
-    known = F.col("kind").isNotNull()
-    seeded = links.groupBy("label").agg(
-        F.count("kind").alias("seeds"), F.mode("kind", True).alias("found_kind"), F.avg(known.cast("double")).alias("score")
+    links = written(
+        fields.groupBy("label", "value").agg(F.max("kind").alias("kind"), F.max("form").alias("form")), "labelled-values"
     )
-    labels = written(seeded.where(F.col("seeds") >= min_seeds), "labels")
-    for _ in range(rounds - 1):
-        # Only trusted labels lend belief to values that aren't known by form.
-        lent = links.where(~known).join(labels.where(F.col("score") >= trust), "label")
-        believed = lent.groupBy("value").agg(F.max("score").alias("belief"))
-        scored = (
-            links.join(believed, "value", "left")
-            .groupBy("label")
-            .agg(F.avg(F.when(known, 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))).alias("score"))
+    open_links = links.where("kind IS NULL AND form IS NOT NULL")
+    believed, n_before = None, 0
+    for _ in range(rounds):
+        seen = links.select("label", "kind", "form")
+        if believed is not None:
+            seen = seen.where("kind IS NOT NULL OR form IS NULL").unionByName(
+                open_links.join(believed, "value").select("label", F.col("belief").alias("kind"), "form")
+            )
+        counts = seen.groupBy("label").agg(
+            F.array(*(F.count_if(F.col("kind") == k) for k in range(len(KINDS)))).alias("seeds"),
+            F.count_if(F.col("form").isNull()).alias("against"),
+        )
+        most, every = F.array_max("seeds"), F.aggregate("seeds", F.lit(0).cast("long"), lambda a, b: a + b)
+        backing = F.when(F.col("label").contains("_"), most).otherwise(every)
+        labels = written(
+            counts.where((backing >= min_seeds) & (backing >= trust * (every + F.col("against")))).select(
+                "label", (F.array_position("seeds", most) - 1).cast("int").alias("kind")
+            ),
+            "labels",
         )
-        labels = written(labels.drop("score").join(scored, "label"), "labels")
-    return labels.where(F.col("score") >= trust).select("label", F.col("found_kind").alias("kind"))
+        n_labels = labels.count()
+        if n_labels == n_before:
+            break
+        n_before = n_labels
+        lent = open_links.join(labels.withColumnRenamed("kind", "belief"), "label").where("form = belief")
+        believed = written(lent.groupBy("value").agg(F.min("belief").alias("belief")), "believed-values")
+    return labels
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, base, spans) for each row's whole text.
 
     ``base``: what has the form of personal data, ``spans``: that and what
-    trusted labels add; arrays of struct(start, end, kind) in order, in code
+    trusted patterns add; arrays of struct(start, end, kind) in order, in code
     points, where ``kind`` indexes ``KINDS``. A null text has none. Repeated
     rows are each returned; other columns are left out.
     """
@@ -159,7 +222,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     unseen = fields.where("kind IS NULL").drop("kind")
     more = (
         unseen.join(trusted_labels(fields), "label")
-        .where(F.col("value").rlike("[0-9@]"))
+        # Behind a label of its own any number or address counts, beside mere words only one of the right form.
+        .where("IF(contains(label, '_'), form <=> kind, value RLIKE '[0-9@]')")
+        .groupBy("row", "start", "end")
+        .agg(F.min("kind").alias("kind"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     )

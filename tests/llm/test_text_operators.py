@@ -211,6 +211,22 @@ def test_labelled_values_are_read_whole():
     assert (inside["start"], inside["end"]) == (6, 17)
 
 
+def test_personal_data_is_discovered_from_patterns(spark):
+    # Made-up numbers.
+    seeds = [f"Tel: +1 (212) 555-01{k:02d}" for k in range(6)] + [f"Please call +1 (212) 555-02{k:02d} today" for k in range(6)]
+    national = [f"Tel: 030 123 45{k:02d}" for k in range(9)]
+    # The same numbers stand behind a label that no seed has.
+    other = [f"Rufnummer: (030) 12345{k:02d}" for k in range(6)] + ["Rufnummer: 040 765 4321"]
+    words = ["Please call 030 765 4321 today", "They paid 030 765 4321 coins", "Please call 12 people"]
+    texts = [*seeds, *national, *other, *words]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    spans = {texts[r["doc_id"]]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in found.collect()}
+    assert spans["Tel: 030 123 4507"] == ["030 123 4507"]
+    assert spans["Rufnummer: 040 765 4321"] == ["040 765 4321"]
+    assert spans["Please call 030 765 4321 today"] == ["030 765 4321"]
+    assert spans["Please call 12 people"] == spans["They paid 030 765 4321 coins"] == []
+
+
 def test_licences(spark, docs):
     texts = ["Some words.\nReleased under the MIT License.", "His driving license was found.", None, "Licensed under CC BY-NC 4.0. Enjoy."]
     given = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
