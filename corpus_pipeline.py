@@ -17,8 +17,11 @@ from shelfcheck.llm.storage import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are written in some language; record which."""
-    found = language.identify(_as_one(docs), learned_languages(docs), "row.text")
+    """Keep documents that are written in some language; record which, if labels tell any languages apart."""
+    model = learned_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_as_one(docs), model, "row.text")
     return found.where(f"language.lang != '{language.UNDETERMINED}'").select(
         *("language.lang" if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns)
     )

@@ -50,3 +50,10 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {*clean, None}
     for stage in dict(corpus_pipeline.STAGES).values():
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_documents_without_any_label_are_kept(spark):
+    rows = [(1, "Good morning", None), (2, "12 34 !?", None), (3, None, None), (4, "καλημέρα", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
