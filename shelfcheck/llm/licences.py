@@ -1,15 +1,18 @@
 """Finds licence notices in texts and names their family.
 
+Neighbouring lines and sentences of a paragraph that resemble notices are
+joined, without line breaks and comment marks, and classified as one passage.
 A logistic regression over words and word pairs, trained on notices of each
 family and on ordinary sentences, gives the probability of each family and of
-"unknown". A prediction counts only if the sentence also resembles one of the
-family's notices.
+"unknown", which is calibrated on rows held out from training. A prediction
+counts only if the passage also resembles one of the family's notices.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -87,6 +90,8 @@ ORDINARY = (
 )
 
 _WORD = re.compile(r"[^\W_]+")
+#: Blanks and comment marks before a line's text.
+_MARGIN = re.compile(r"(?:[^\S\n]|[#*/;%>|]|--|<!--)*+")
 _SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|$)", re.MULTILINE)
 
 
@@ -104,6 +109,8 @@ class LicenceModel:
     weights: dict[str, tuple[float, ...]]
     start: tuple[float, ...]
     pairs: dict[str, tuple[frozenset[str], ...]]
+    #: Slope and offset that turn the lead of all families over ``unknown`` into log-odds.
+    calibration: tuple[float, float]
 
 
 def _variants(notice: str) -> Iterator[str]:
@@ -132,6 +139,27 @@ def _regression(features: np.ndarray, labels: np.ndarray, classes: int, steps: i
     return weights
 
 
+def _calibrated(features: np.ndarray, labels: np.ndarray, groups: np.ndarray, classes: int, folds: int = 3) -> tuple[float, float]:
+    """Slope and offset of the log-odds of a notice, from rows that the judging model hasn't seen.
+
+    Rows of one group, such as the parts of a notice, are held out together.
+    """
+    lead = np.empty(len(labels))
+    for fold in range(folds):
+        out = groups % folds == fold
+        scores = features[out] @ _regression(features[~out], labels[~out], classes)
+        lead[out] = np.logaddexp.reduce(scores[:, 1:], axis=1) - scores[:, 0]
+    known = labels > 0
+    # Targets a little inside 0 and 1 keep the slope finite where the classes don't overlap.
+    target = np.where(known, (known.sum() + 1) / (known.sum() + 2), 1 / ((~known).sum() + 2))
+    inputs, fit = np.stack([lead, np.ones(len(lead))], axis=1), np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ fit, -30, 30)))
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        fit = fit - np.clip(np.linalg.solve(bend, inputs.T @ (chance - target)), -1, 1)
+    return float(fit[0]), float(fit[1])
+
+
 def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> LicenceModel:
     """Learn from ``NOTICES`` and, as the unknown class, ``ORDINARY`` and at
     most ``sentences`` opening lines of ``docs`` that mention no licence."""
@@ -143,50 +171,96 @@ def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> Licence
         .collect()
     )
     families = (UNKNOWN, *NOTICES)
-    known = [(v, families.index(f)) for f, notices in NOTICES.items() for n in notices for v in _variants(n)]
+    # The notices of each family are dealt over the held-out parts in turn.
+    known, groups = [], []
+    for family, notices in NOTICES.items():
+        for k, notice in enumerate(notices):
+            for variant in _variants(notice):
+                known.append((variant, families.index(family)))
+                groups.append(k)
     rows = [*known, *((s, 0) for s in ORDINARY), *((r[0], 0) for r in plain)]
     place = {g: k for k, g in enumerate(dict.fromkeys(g for v, _ in known for g in grams(v)))}
     features = np.zeros((len(rows), len(place) + 1))
     features[:, -1] = 1.0
     for k, (sentence, _) in enumerate(rows):
         features[k, [place[g] for g in grams(sentence) if g in place]] = 1.0
-    weights = _regression(features, np.array([label for _, label in rows]), len(families))
+    labels = np.array([label for _, label in rows])
+    calibration = _calibrated(features, labels, np.array([*groups, *range(len(rows) - len(groups))]), len(families))
+    weights = _regression(features, labels, len(families))
     weights -= weights[:, :1]
     return LicenceModel(
         families,
         {g: tuple(weights[k].tolist()) for g, k in place.items()},
         tuple(weights[-1].tolist()),
         {f: tuple(frozenset(g for g in grams(n) if " " in g) for n in notices) for f, notices in NOTICES.items()},
+        calibration,
     )
 
 
 def _finder(model: LicenceModel, probability: float, resemblance: float) -> Callable[[str | None], list[dict]]:
-    # The most that a word or pair can add to any family's lead over "unknown".
-    gain = {g: max(0.0, max(w[1:])) for g, w in model.weights.items()}.get
-    least = -max(model.start[1:])
+    notices = [known for of_family in model.pairs.values() for known in of_family]
+    holders: dict[str, list[int]] = {}
+    for k, known in enumerate(notices):
+        for pair in known:
+            holders.setdefault(pair, []).append(k)
+    slope, offset = model.calibration
+
+    def resembles(own: list[str]) -> bool:
+        pairs = {g for g in own if " " in g}
+        shared = Counter(k for g in pairs if g in holders for k in holders[g])
+        return any(n >= resemblance * min(len(pairs), len(notices[k])) for k, n in shared.items())
+
+    def judge(text: str, pieces: list[tuple[int, int]]) -> dict | None:
+        """The notice that the pieces make together, if they do."""
+        own = set(grams(" ".join(text[a:b] for a, b in pieces)))
+        scores = list(model.start)
+        for g in own:
+            if g in model.weights:
+                scores = [a + b for a, b in zip(scores, model.weights[g], strict=True)]
+        top = max(range(1, len(scores)), key=scores.__getitem__)
+        among = sum(math.exp(s - scores[top]) for s in scores[1:])
+        lead = scores[top] + math.log(among) - scores[0]
+        sure = 1 / (1 + math.exp(-max(-500.0, slope * lead + offset))) / among
+        if sure < probability:
+            return None
+        pairs = {g for g in own if " " in g}
+        alike = max(len(pairs & known) / max(1, min(len(pairs), len(known))) for known in model.pairs[model.families[top]])
+        if alike < resemblance:
+            return None
+        return {"family": model.families[top], "start": pieces[0][0], "end": pieces[-1][1], "probability": sure, "resemblance": alike}
+
+    def notices_in(text: str, pieces: list[tuple[int, int]]) -> Iterator[dict]:
+        """One notice for each family in turn; pieces that name none go with the next, or else the last."""
+        alone = [judge(text, [piece]) for piece in pieces]
+        parts: list[tuple[str | None, int]] = []
+        begin = 0
+        for k, found in enumerate(alone):
+            if found and (not parts or parts[-1][0] != found["family"]):
+                parts.append((found["family"], begin))
+            # What follows a finished sentence may open another notice.
+            if found or text[pieces[k][1] - 1] in ".!?":
+                begin = k + 1
+        parts = [(family, k if at else 0) for at, (family, k) in enumerate(parts)] or [(None, 0)]
+        for (_, a), b in zip(parts, [*(k for _, k in parts[1:]), len(pieces)], strict=True):
+            if whole := judge(text, pieces[a:b]):
+                yield whole
+            else:
+                yield from filter(None, alone[a:b])
 
     def find(text: str | None) -> list[dict]:
-        found = []
-        for m in _SENTENCE.finditer(text or ""):
-            own = set(grams(m[0]))
-            if sum(gain(g, 0.0) for g in own) <= least:
-                continue  # "unknown" leads whatever the rest says
-            scores = list(model.start)
-            for g in own:
-                if g in model.weights:
-                    scores = [a + b for a, b in zip(scores, model.weights[g], strict=True)]
-            top = max(range(len(scores)), key=scores.__getitem__)
-            sure = 1 / sum(math.exp(s - scores[top]) for s in scores)
-            if not top or sure < probability:
-                continue
-            pairs = {g for g in own if " " in g}
-            alike = max(len(pairs & known) / max(1, min(len(pairs), len(known))) for known in model.pairs[model.families[top]])
-            if alike >= resemblance:
-                start = m.start() + len(m[0]) - len(m[0].lstrip())
-                found.append(
-                    {"family": model.families[top], "start": start, "end": m.end(), "probability": sure, "resemblance": alike}
-                )
-        return found
+        text, found, run = text or "", [], []
+        for m in _SENTENCE.finditer(text):
+            own = grams(m[0])
+            if resembles(own) or (run and len(own) == 1 and own[0] in model.weights):
+                start = _MARGIN.match(text, m.start()).end()
+                if run and text.count("\n", run[-1][1], start) > 1:
+                    found += notices_in(text, run)
+                    run = []
+                run.append((start, m.end()))
+            elif run:
+                found += notices_in(text, run)
+                run = []
+        return [*found, *notices_in(text, run)] if run else found
 
     return find
 

@@ -234,6 +234,24 @@ def test_licences(spark, docs):
     assert [[(x["family"], x["start"]) for x in r["licences"]] for r in found] == [[("mit", 12)], [], [], [("cc-by-nc", 0)]]
 
 
+def test_wrapped_licence_notices_count_once(docs):
+    wrapped = "# This work is licensed under a Creative Commons\n# Attribution-ShareAlike 4.0 International\n# License."
+    apache = (
+        " * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in"
+        "\n * compliance with the License."
+    )
+    find = licences._finder(licences.train(docs), licences.PROBABILITY, licences.RESEMBLANCE)
+    for text, families in (
+        (f"Some words\n{wrapped}\nimport os", ["cc-by-sa"]),
+        (f"/*\n{apache}\n */", ["apache"]),
+        (f"{wrapped}\n#\n{apache}", ["cc-by-sa", "apache"]),
+        ("Released under the MIT License.\nLicensed under CC BY 4.0.", ["mit", "cc-by"]),
+    ):
+        assert [x["family"] for x in find(text)] == families, text
+    first = find(f"Some words\n{wrapped}\nimport os")[0]
+    assert (first["start"], first["end"]) == (13, 11 + len(wrapped))
+
+
 def test_line_hashes_match_the_texts(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in queries.table(spark, tables, "documents").collect()}
