@@ -122,7 +122,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence notices in each document: doc_id, families (sorted), n_notices, first_start."""
+    """Licence notices in each document: doc_id, families (sorted), n_notices, first_start,
+    and ``licences``, each notice with its family, place and probability."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = licences.find_licences(docs, licences.train(docs))
     return found.select(
@@ -130,4 +131,5 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.array_distinct("licences.family")).alias("families"),
         F.size("licences").cast("long").alias("n_notices"),
         F.get(F.col("licences.start"), F.lit(0)).alias("first_start"),
+        "licences",
     )

@@ -252,6 +252,15 @@ def test_wrapped_licence_notices_count_once(docs):
     assert (first["start"], first["end"]) == (13, 11 + len(wrapped))
 
 
+def test_all_notices_of_a_document_are_returned(spark, tmp_path):
+    text = "Released under the MIT License.\n\nSome words.\n\nLicensed under CC BY 4.0."
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = queries.licence_notices(spark, str(tmp_path)).first()
+    assert [(x["family"], text[x["start"] : x["end"]]) for x in row["licences"]] == [
+        ("mit", "Released under the MIT License."), ("cc-by", "Licensed under CC BY 4.0.")
+    ]
+
+
 def test_line_hashes_match_the_texts(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in queries.table(spark, tables, "documents").collect()}
