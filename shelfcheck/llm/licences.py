@@ -203,9 +203,12 @@ def _finder(model: LicenceModel, probability: float, resemblance: float) -> Call
     for k, known in enumerate(notices):
         for pair in known:
             holders.setdefault(pair, []).append(k)
+    every_pair = frozenset(holders)
     slope, offset = model.calibration
 
     def resembles(own: list[str]) -> bool:
+        if every_pair.isdisjoint(own):
+            return False
         pairs = {g for g in own if " " in g}
         shared = Counter(k for g in pairs if g in holders for k in holders[g])
         return any(n >= resemblance * min(len(pairs), len(notices[k])) for k, n in shared.items())
