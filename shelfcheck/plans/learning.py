@@ -20,7 +20,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,13 @@ HASH_FEATURES = 1 << 14
 SEED = 7
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a folder of their own and read back."""
+    path = work_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _tokens(column: str, prefix: str) -> Column:
     words = F.split(F.lower(F.coalesce(F.col(column), F.lit(""))), "[^\\p{L}\\p{N}]+")
     return F.transform(F.filter(words, lambda w: F.length(w) > 0), lambda w: F.concat(F.lit(prefix), w))
@@ -75,6 +81,7 @@ def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:
     Trained on every flagged finding, labelled 1 when an effective entry
     dismisses it. Returns the findings not yet dismissed with their
     ``dismissal_score``; those with low scores are most likely real problems.
+    Without findings there are no rows.
     """
     keys = fnd.ignore_keys(ign.effective_entries(ignore)).withColumn("dismissed", F.lit(1.0))
     rows = (
@@ -88,12 +95,11 @@ def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="dismissed", regParam=0.01, maxIter=25),
         ]
     )
-    # Iterative training reads the features many times: keep them.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = pipeline.fit(rows)
-    finally:
-        rows.unpersist()
+    # Iterative training reads the features many times: store them.
+    rows = _stored(rows.select("report_name", "system_id", "bib_id", "copy_id", "tokens", "dismissed"), "findings")
+    if rows.isEmpty():
+        return rows.select("report_name", "system_id", "bib_id", "copy_id", F.lit(None).cast("double").alias("dismissal_score"))
+    model = pipeline.fit(rows)
     scored = model.transform(rows.filter(F.col("dismissed") == 0.0))
     score = vector_to_array("probability")[1]
     return scored.select("report_name", "system_id", "bib_id", "copy_id", score.alias("dismissal_score"))
@@ -140,16 +146,27 @@ def copy_format_prediction(catalog: Catalog, min_confidence: float = 0.8) -> Dat
     Each half of the records is judged by a model that learned from the other
     half. ``mismatch`` is true when the record has exactly one format, the
     prediction differs from it with at least ``min_confidence``, and no rule
-    flags the copy already (``flagged``).
+    flags the copy already (``flagged``). A half that has nothing to learn from
+    in the other one gets no prediction.
     """
-    spark = catalog.spark
-    path = work_folder(spark, "copy-tokens")
-    narrow = live_copy_tokens(catalog)
-    narrow.write.parquet(path)
-    copies = spark.read.schema(narrow.schema).parquet(path)
+    copies = _stored(live_copy_tokens(catalog), "copy-tokens")
     halves = []
     for half in (0, 1):
-        indexer, model = format_model(single_format(copies).filter(in_half(1 - half)))
+        known = single_format(copies).filter(in_half(1 - half))
+        if known.isEmpty():
+            nothing = F.lit(None)
+            halves.append(
+                copies.filter(in_half(half)).select(
+                    "copy_id",
+                    "bib_id",
+                    "format",
+                    "format_count",
+                    nothing.cast("string").alias("predicted_format"),
+                    nothing.cast("double").alias("confidence"),
+                )
+            )
+            continue
+        indexer, model = format_model(known)
         to_label = IndexToString(inputCol="prediction", outputCol="predicted_format", labels=indexer.labels)
         halves.append(
             to_label.transform(model.transform(copies.filter(in_half(half)))).select(
@@ -171,8 +188,8 @@ def copy_format_prediction(catalog: Catalog, min_confidence: float = 0.8) -> Dat
             "mismatch",
             (F.col("format_count") == 1)
             & F.col("format").isNotNull()
-            & (F.col("predicted_format") != F.col("format"))
-            & (F.col("confidence") >= min_confidence)
+            & F.coalesce(F.col("predicted_format") != F.col("format"), F.lit(False))
+            & F.coalesce(F.col("confidence") >= min_confidence, F.lit(False))
             & ~F.col("flagged"),
         )
         .select("copy_id", "bib_id", "format", "predicted_format", "confidence", "flagged", "mismatch")

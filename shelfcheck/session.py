@@ -43,7 +43,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     On a cluster the folder the cluster names in ``spark.checkpoint.dir`` is
     used, since every executor can reach it. A local session without one
-    gets a new temporary folder instead.
+    gets a new temporary folder instead. The returned folder doesn't exist yet.
     """
     import tempfile
     import uuid
@@ -53,5 +53,5 @@ def work_folder(spark: SparkSession, name: str) -> str:
         return f"{shared.rstrip('/')}/shelfcheck/{name}-{uuid.uuid4().hex}"
     master = spark.sparkContext.master
     if master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"shelfcheck-{name}-")
+        return f"{tempfile.mkdtemp(prefix=f'shelfcheck-{name}-')}/data"
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

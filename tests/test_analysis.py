@@ -55,8 +55,8 @@ def test_rules_and_their_overlap(catalog, built):
 def test_findings_by_person_and_record(catalog):
     assert sum(r["copies"] for r in analysis.staff_finding_counts(catalog).where(f"report_name = '{DVD}'").collect()) == 3
     assert _rows(analysis.bib_finding_rollup(catalog).where(f"report_name = '{VIDEO}'"), "copies", "systems") == {(1, 1)}
-    estimates = {r["report_name"]: round(r["approx_bibs"]) for r in analysis.approx_distinct_bibs_per_report(catalog).collect()}
-    assert estimates == {DVD: 3, VHS: 1, VIDEO: 4}
+    estimates = {tuple(r)[:2]: round(r["approx_bibs"]) for r in analysis.approx_distinct_bibs_per_report(catalog).collect()}
+    assert estimates == {(DVD, 10): 2, (DVD, 11): 1, (VHS, 11): 1, (VIDEO, 10): 2, (VIDEO, 11): 2}
 
 
 def test_dismissals(catalog, ignore, built):

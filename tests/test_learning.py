@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from builder import CatalogBuilder
+from shelfcheck import session
 from shelfcheck.plans import learning
 from shelfcheck.sources import load_catalog
 
@@ -51,3 +52,21 @@ def test_dismissal_model_learns_a_clear_signal(spark):
     ).withColumn("desk", (F.col("location_name") == "Staff Desk").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="dismissal_score", labelCol="desk").evaluate(labelled)
     assert auc > 0.9
+
+
+def test_nothing_to_learn_from(spark):
+    b = CatalogBuilder()
+    b.copy(formats=("book", "dvd"))
+    unlabelled = b.catalog(spark)
+    rows = learning.copy_format_prediction(unlabelled).collect()
+    assert [(r["predicted_format"], r["mismatch"]) for r in rows] == [(None, False)]
+    empty = unlabelled.replace(item_copy=unlabelled.item_copy.limit(0))
+    assert learning.copy_format_prediction(empty).count() == 0
+    assert learning.dismissal_likelihood(empty, b.ignore_sources(spark)).count() == 0
+
+
+def test_a_session_without_checkpoint_folder(spark, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda _: None)
+    b = CatalogBuilder()
+    b.copy()
+    assert learning.copy_format_prediction(b.catalog(spark)).count() == 1
