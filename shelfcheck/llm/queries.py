@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcheck.llm import (
     decontamination,
     html_text,
+    kd_shards,
     language,
     licences,
     line_runs,
@@ -23,7 +25,9 @@ from shelfcheck.llm import (
     projection_forest,
     simhash,
 )
+from shelfcheck.llm.storage import written
 from shelfcheck.llm.tokens import Encoder, tokenizer_folder
+from shelfcheck.llm.vector_codes import codes_as_text, compress
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,3 +137,36 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.get(F.col("licences.start"), F.lit(0)).alias("first_start"),
         "licences",
     )
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents dealt into 24 shards of nearly equal bytes, alike in language, source and length:
+    doc_id, size, text_crc32, law, shard, slot, grown_shard (null, since ids don't decide)."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        "lang",
+        "source",
+        "n_chars",
+    )
+    sharded = kd_shards.shard_rows(docs, F.col("size"), ["lang", "source", "n_chars"], shards=SHARDS)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors as eight entry numbers each: vec_id, code (hexadecimal), error, label_error (the sum
+    over equal labels) and codebooks_sha256 (of all entries' numbers, joined by commas)."""
+    coded, books = compress(table(spark, folder, "embeddings"))
+    numbers = ",".join(str(x) for book in books for x in book.reshape(-1).tolist())
+    coded = written(coded.select("vec_id", codes_as_text(F.col("code")).alias("code"), "error", "label"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
