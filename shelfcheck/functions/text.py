@@ -19,6 +19,11 @@ def integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_LITERAL), text.try_cast("bigint"))
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter, so that no letter depends on its neighbours or becomes two."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def html_escape(text: Column) -> Column:
     """Escape & < > " ' for an HTML cell; NULL becomes an empty cell."""
     escaped = F.coalesce(text, F.lit(""))

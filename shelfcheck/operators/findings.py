@@ -73,6 +73,22 @@ def _needed_roles(rules: Sequence[R.Rule]) -> dict[str, str]:
     return {role: _ROLE_COLUMNS[role] for role in _ROLE_COLUMNS if role in roles}
 
 
+def _live_beside_deleted(catalog: Catalog) -> DataFrame:
+    """Records with a deleted call number that also have a live copy.
+
+    A live copy meets that test itself. Others can only hang on deleted call
+    numbers, so only the records of those are looked up.
+    """
+    beside_deleted = catalog.call_number.filter("deleted").select(F.col("record").alias("bib_id"))
+    return (
+        live_holdings(catalog)
+        .select("bib_id")
+        .distinct()
+        .join(beside_deleted, "bib_id", "left_semi")
+        .withColumn("live_beside", F.lit(True))
+    )
+
+
 def flag(
     catalog: Catalog,
     rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
@@ -85,6 +101,9 @@ def flag(
     Columns: ``report_name, arms, system_id, system_shortname, bib_id,
     copy_id, creator, label, format, edit_date, barcode, circ_lib,
     library_name, live`` and the staff ids and emails the rules need.
+
+    ``facts`` may bring ``live_beside``, whether the record has a live copy;
+    otherwise that is looked up.
     """
     facts = facts if facts is not None else audit_facts(catalog)
     compiled = [rule.compile() for rule in rules]
@@ -97,17 +116,9 @@ def flag(
         candidates = with_staff(candidates, catalog.usr, roles)
 
     if any(R.LIVE_RECORD in rule.requires for rule in rules):
-        # A live copy meets the test itself. Others can only hang on deleted
-        # call numbers, so only the records of those are looked up.
-        beside_deleted = catalog.call_number.filter("deleted").select(F.col("record").alias("bib_id"))
-        live_records = (
-            live_holdings(catalog)
-            .select("bib_id")
-            .join(beside_deleted, "bib_id", "left_semi")
-            .distinct()
-            .withColumn("live_beside", F.lit(True))
-        )
-        candidates = candidates.join(live_records, "bib_id", "left").withColumn(
+        if "live_beside" not in facts.columns:
+            candidates = candidates.join(_live_beside_deleted(catalog), "bib_id", "left")
+        candidates = candidates.withColumn(
             R.LOOKUP_FLAGS[R.LIVE_RECORD], live() | F.coalesce("live_beside", F.lit(False))
         )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck import schemas
+from shelfcheck.functions.text import simple_lower
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import hierarchy as H
 from shelfcheck.operators import ignore as ign
@@ -125,7 +126,7 @@ def bib_finding_rollup(catalog: Catalog) -> DataFrame:
 
 def label_prefix(label):
     """lower(label) without leading or trailing spaces, up to its first space."""
-    return F.substring_index(F.btrim(F.lower(F.replace(label, F.lit("\u0130"), F.lit("i"))), F.lit(" ")), " ", 1)
+    return F.substring_index(F.btrim(simple_lower(label), F.lit(" ")), " ", 1)
 
 
 def call_number_prefix_profile(catalog: Catalog) -> DataFrame:

@@ -26,20 +26,13 @@ from pyspark.sql import functions as F
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators.facts import audit_facts, live
-from shelfcheck.session import work_folder
+from shelfcheck.session import stored
 from shelfcheck.sources.catalog import Catalog, IgnoreSources
 
 HASH_FEATURES = 1 << 14
 SEED = 7
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to a folder of their own and read back."""
-    path = work_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _tokens(column: str, prefix: str) -> Column:
     words = F.split(F.lower(F.coalesce(F.col(column), F.lit(""))), "[^\\p{L}\\p{N}]+")
     return F.transform(F.filter(words, lambda w: F.length(w) > 0), lambda w: F.concat(F.lit(prefix), w))
@@ -96,7 +89,7 @@ def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:
         ]
     )
     # Iterative training reads the features many times: store them.
-    rows = _stored(rows.select("report_name", "system_id", "bib_id", "copy_id", "tokens", "dismissed"), "findings")
+    rows = stored(rows.select("report_name", "system_id", "bib_id", "copy_id", "tokens", "dismissed"), "findings")
     if rows.isEmpty():
         return rows.select("report_name", "system_id", "bib_id", "copy_id", F.lit(None).cast("double").alias("dismissal_score"))
     model = pipeline.fit(rows)
@@ -149,7 +142,7 @@ def copy_format_prediction(catalog: Catalog, min_confidence: float = 0.8) -> Dat
     flags the copy already (``flagged``). A half that has nothing to learn from
     in the other one gets no prediction.
     """
-    copies = _stored(live_copy_tokens(catalog), "copy-tokens")
+    copies = stored(live_copy_tokens(catalog), "copy-tokens")
     halves = []
     for half in (0, 1):
         known = single_format(copies).filter(in_half(1 - half))

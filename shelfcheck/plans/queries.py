@@ -475,3 +475,13 @@ def nightly_audit(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import nightly
 
     return nightly.nightly_job(spark, base)
+
+
+# --- corrections ------------------------------------------------------------
+
+
+def better_record_for_copy(spark: SparkSession, base: str) -> DataFrame:
+    """For each flagged copy, the record of nearly the same title that suits it."""
+    from shelfcheck.plans import better_records
+
+    return better_records.better_record_for_copy(_catalog(spark, base))

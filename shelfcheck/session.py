@@ -9,7 +9,7 @@ named one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,3 +55,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if master.startswith("local"):
         return f"{tempfile.mkdtemp(prefix=f'shelfcheck-{name}-')}/data"
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a folder of their own and read back, so that later steps don't compute them again."""
+    path = work_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
