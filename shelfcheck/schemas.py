@@ -113,6 +113,15 @@ FINDING_LOG = _schema(
     ("call_number_label", StringType()),
 )
 
+STORED_FINDING = _schema(
+    ("report_name", StringType()),
+    ("copy_id", LongType()),
+    ("bib_id", LongType()),
+    ("system_id", LongType()),
+    ("change", StringType()),
+    ("step", LongType()),
+)
+
 CATALOG_TABLES = {
     "item_copy": ITEM_COPY,
     "call_number": CALL_NUMBER,

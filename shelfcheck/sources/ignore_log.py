@@ -1,62 +1,25 @@
-"""The ignore log that jobs and streams append to and audits read.
-
-The log is a folder of batches, ``batch=<name>``. Every writer adds whole
-batches, so batch jobs and streams can share a log. A compaction adds one
-batch that stands for others and then names those in ``replaced``; from then
-on readers skip them. Batches that were added meanwhile aren't named, so no
-row is lost, and a reader between the two steps sees rows twice, which hides
-no other copies. Nothing is ever deleted or rewritten.
-"""
+"""The ignore log that jobs and streams append to and audits read (see ``batch_log``)."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcheck import schemas
-
-BATCH = "batch"
-_COLUMNS = [f.name for f in schemas.IGNORE_LIST.fields]
-
-
-def batch_path(log: str, name: str) -> str:
-    return f"{log.rstrip('/')}/entries/{BATCH}={name}"
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _entries(spark: SparkSession, log: str) -> DataFrame:
-    """Rows of the batches that no compaction has replaced, with their batch."""
-    with_batch = StructType([*schemas.IGNORE_LIST.fields, StructField(BATCH, StringType())])
-    entries = _read(spark, f"{log.rstrip('/')}/entries", with_batch)
-    replaced = _read(spark, f"{log.rstrip('/')}/replaced", "name string")
-    return entries.join(replaced, F.col(BATCH) == F.col("name"), "left_anti")
+from shelfcheck.sources import batch_log
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:
     """All rows of the log; none if nothing was written yet."""
-    return _entries(spark, log).select(*_COLUMNS)
+    return batch_log.read(spark, log, schemas.IGNORE_LIST)
 
 
 def append(rows: DataFrame, log: str, name: str | None = None) -> None:
     """Add a batch. A batch of the same name is replaced, so a repeated write adds nothing."""
-    rows.select(*_COLUMNS).write.mode("overwrite").parquet(batch_path(log, name or f"added-{uuid.uuid4().hex}"))
+    batch_log.append(rows, log, schemas.IGNORE_LIST, name)
 
 
-def replace_by(spark: SparkSession, log: str, compact) -> None:
-    """Let ``compact(rows)`` stand for all batches that are in the log now."""
-    entries = _entries(spark, log)
-    append(compact(entries.select(*_COLUMNS)), log, f"compacted-{uuid.uuid4().hex}")
-    # ``entries`` listed its files before the new batch was written.
-    entries.select(F.col(BATCH).alias("name")).distinct().write.mode("append").parquet(f"{log.rstrip('/')}/replaced")
+def replace_by(spark: SparkSession, log: str, compact: Callable[[DataFrame], DataFrame]) -> None:
+    """Let ``compact(rows)`` stand for all that is in the log now."""
+    batch_log.replace_by(spark, log, schemas.IGNORE_LIST, compact)
