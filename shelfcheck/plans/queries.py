@@ -485,3 +485,51 @@ def better_record_for_copy(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import better_records
 
     return better_records.better_record_for_copy(_catalog(spark, base))
+
+
+# --- trends and lists to look at --------------------------------------------
+
+
+def finding_count_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs at which a system's findings of a report shifted lastingly."""
+    from shelfcheck.plans import trends
+
+    return trends.finding_count_shifts(_finding_log(spark, base))
+
+
+def distinct_findings_over_time(spark: SparkSession, base: str) -> DataFrame:
+    """Different copies flagged in any span of runs, from stored summaries of each run."""
+    from shelfcheck.plans import trends
+    from shelfcheck.session import work_folder
+
+    store = work_folder(spark, "run-summaries")
+    trends.add_run_summaries(_finding_log(spark, base), store)
+    return trends.distinct_findings(spark, store)
+
+
+def rule_precision_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Random open findings to judge, with what each stands for."""
+    from shelfcheck.plans import spot_checks
+
+    return spot_checks.rule_precision_sample(_catalog(spark, base), _ignore(spark, base))
+
+
+def shared_barcodes(spark: SparkSession, base: str) -> DataFrame:
+    """Live copies that share a barcode, blanks aside."""
+    from shelfcheck.plans import spot_checks
+
+    return spot_checks.shared_barcodes(_catalog(spark, base))
+
+
+def marc_field_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose leader, 006, 008 and 856 fields contradict each other or are misread."""
+    from shelfcheck.plans import spot_checks
+
+    return spot_checks.marc_field_conflicts(_catalog(spark, base).record_entry)
+
+
+def keyword_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Label words that tell a format but that no rule looks for."""
+    from shelfcheck.plans import spot_checks
+
+    return spot_checks.keyword_suggestions(_catalog(spark, base))

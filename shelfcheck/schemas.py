@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     IntegerType,
     LongType,
@@ -122,6 +123,12 @@ STORED_FINDING = _schema(
     ("step", LongType()),
 )
 
+RUN_SUMMARY = _schema(
+    ("run_at", TimestampNTZType()),
+    ("system_id", LongType()),
+    ("copies", BinaryType()),
+)
+
 CATALOG_TABLES = {
     "item_copy": ITEM_COPY,
     "call_number": CALL_NUMBER,
