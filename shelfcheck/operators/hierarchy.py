@@ -8,9 +8,10 @@ ancestor.
 The walk is computed upwards in one pass: each unit follows its parent
 links through a chain of joins with the (broadcast) unit table, recording
 the path it has walked. A unit reaches the root, or stops at a missing
-parent, a second root, or a repeated unit (a cycle). While any unit is still
-walking at the end of the chain, the chain is made twice as long, so trees
-and cycles may have any depth. The walk needs no shuffle.
+parent, a second root, or a repeated unit (a cycle). Few trees are deeper than
+the chain. For those, each unit's path is joined with the path of the unit at
+its end, again and again, which doubles all paths each time: a tree of depth d
+takes about log2(d) joins.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.operators.joins import broadcast_when_small, is_small
+from shelfcheck.session import stored
 
 ROOT_ID = 1
 SYSTEM_DEPTH = 1
-# Length of the first chain of joins; most trees need no longer one.
+# Length of the chain of joins; few trees are deeper.
 FIRST_STEPS = 8
 
 REACHABLE = "reachable"
@@ -41,11 +43,45 @@ def org_paths(
     reachable).
     """
     small = small if small is not None else is_small(org)
-    while True:
-        walk = _walk(org, root, steps, small)
-        if walk.filter(F.col("status").isNull()).isEmpty():
-            return walk
-        steps *= 2
+    walk = _walk(org, root, steps, small)
+    if walk.filter(F.col("status").isNull()).isEmpty():
+        return walk
+    return _double(org, root)
+
+
+def _double(org: DataFrame, root: int) -> DataFrame:
+    """``org_paths`` of a tree of any depth.
+
+    ``up`` is the unit that a path leads to next, NULL once the walk is over: at
+    the root, at a missing parent, or when the path meets a unit again.
+    """
+    known = org.select(F.col("id").alias("up"))
+    paths = (
+        org.select("id", "parent_ou", F.when(F.col("id") != root, F.col("parent_ou")).alias("up"))
+        .join(known, "up", "left_semi")
+        .select("id", "parent_ou", "up", F.array("id").alias("path"))
+    )
+    ends = org.join(paths, "id", "left_anti").select("id", "parent_ou", F.lit(None).cast("long").alias("up"), F.array("id").alias("path"))
+    paths = stored(paths.unionByName(ends), "org-paths")
+    while not paths.filter(F.col("up").isNotNull()).isEmpty():
+        further = paths.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("rest"))
+        longer = F.when(F.col("rest").isNull(), F.col("path")).otherwise(F.concat("path", "rest"))
+        paths = paths.join(further, "up", "left").select("id", "parent_ou", F.col("next").alias("up"), longer.alias("path"))
+        again = F.size(F.array_distinct("path")) < F.size("path")
+        paths = stored(paths.withColumn("up", F.when(~again, F.col("up"))), "org-paths")
+    reached = F.array_contains("path", F.lit(root))
+    status = (
+        F.when(reached, F.lit(REACHABLE))
+        .when(F.array_contains(F.slice("path", 2, F.size("path")), F.col("id")), F.lit(CYCLE))
+        .otherwise(F.lit(UNREACHABLE))
+    )
+    return paths.select(
+        F.col("id").alias("org_id"),
+        "parent_ou",
+        F.when(reached, F.col("path")).alias("path"),
+        status.alias("status"),
+        F.when(reached, (F.size("path") - 1).cast("int")).alias("depth"),
+    )
 
 
 def _walk(org: DataFrame, root: int, max_depth: int, small: bool) -> DataFrame:

@@ -212,11 +212,17 @@ def system_finding_counts(catalog: Catalog, ignore: IgnoreSources, limit: int =
     )
 
 
-def run_summary(catalog: Catalog, ignore: IgnoreSources, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Rows published per report (capped per system) and before the cap."""
+def run_summary(
+    catalog: Catalog, ignore: IgnoreSources, limit: int = DEFAULT_LIMIT, flagged: DataFrame | None = None
+) -> DataFrame:
+    """Rows published per report (capped per system) and before the cap.
+
+    ``flagged`` may be a stored result of ``findings.flag``.
+    """
+    flagged = flagged if flagged is not None else fnd.flag(catalog)
     per_system = (
         fnd.suppress(
-            fnd.flag(catalog).select("report_name", "system_id", "copy_id"),
+            flagged.select("report_name", "system_id", "copy_id"),
             ign.effective_entries(ignore),
         )
         .groupBy("report_name", "system_id")

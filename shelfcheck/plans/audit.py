@@ -43,9 +43,13 @@ def shaped_findings(
     ignore: IgnoreSources | None,
     rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
     scope: str = fnd.GLOBAL,
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
-    """Flagged rows in report shape, minus copies hidden by effective entries."""
-    shaped = fnd.shape(fnd.flag(catalog, rules), rules)
+    """Flagged rows in report shape, minus copies hidden by effective entries.
+
+    ``flagged`` may be a stored result of ``findings.flag``.
+    """
+    shaped = fnd.shape(flagged if flagged is not None else fnd.flag(catalog, rules), rules)
     if ignore is None:
         return shaped
     return fnd.suppress(shaped, ign.effective_entries(ignore), scope)
@@ -76,14 +80,16 @@ def run_audit(
     limit: int | None = DEFAULT_LIMIT,
     scope: str = fnd.GLOBAL,
     record_text: bool = True,
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
     """Published findings: capped per report and system and numbered.
 
     Columns are ``AUDIT_COLUMNS`` plus ``system_shortname`` (for publishing);
     a column a report does not show is NULL. Without ``record_text`` the
-    records' text is left NULL and not read.
+    records' text is left NULL and not read. ``flagged`` may be a stored result
+    of ``findings.flag``.
     """
-    capped = fnd.cap(shaped_findings(catalog, ignore, rules, scope), limit)
+    capped = fnd.cap(shaped_findings(catalog, ignore, rules, scope, flagged), limit)
     if record_text:
         bound = _capped_bound(catalog, rules, limit) if limit is not None else None
         with_text = fnd.with_marc(capped, catalog.record_entry, rules, bound)

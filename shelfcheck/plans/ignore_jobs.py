@@ -9,6 +9,7 @@ audit reads when it is given the log's path. Each ``*_job(spark, base)`` reads i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcheck.operators import feedback as fb
 from shelfcheck.operators import ignore as ign
@@ -28,6 +29,24 @@ def append_feedback(submissions: DataFrame, log: str, quarantine_path: str) -> N
         submissions.unpersist()
 
 
+def take_in(submissions: DataFrame, log: str, quarantine_path: str) -> None:
+    """Bring the ignore log up to date with all posts so far.
+
+    Dismissals that the log already holds from the same time or earlier are
+    passed over, so posts may be handed in again. Rejects replace those in
+    ``quarantine_path``.
+    """
+    spark = submissions.sparkSession
+    key = ["report_name", "system_id", "copy_id"]
+    known = ignore_log.read_log(spark, log).select(*key, F.col("submitted_at").alias("known_at"))
+    rows = fb.ignore_rows(submissions).groupBy(*key).agg(F.min("submitted_at").alias("submitted_at"))
+    new = rows.join(known.groupBy(*key).agg(F.min("known_at").alias("known_at")), key, "left").where(
+        "known_at IS NULL OR known_at > submitted_at"
+    )
+    ignore_log.append(new, log)
+    fb.rejects(submissions).write.mode("overwrite").parquet(quarantine_path)
+
+
 def append_job(spark: SparkSession, base: str) -> DataFrame:
     """Append the posts in ``base`` to a new log; the ignore list and the log after."""
     root = work_folder(spark, "ignore-append")

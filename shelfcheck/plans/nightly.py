@@ -1,8 +1,9 @@
 """The nightly audit job: run, export, publish manifests and pages.
 
-The capped findings are written once (partitioned by system and report) and
-read back for the manifests and pages, so every output comes from the same
-rows and a lost executor never forces the whole audit to be recomputed.
+The catalogue is flagged once and the result stored. The capped findings are
+written once (partitioned by system and report) and read back for the manifests
+and pages, so every output comes from the same rows and a lost executor never
+forces the whole audit to be recomputed.
 """
 
 from __future__ import annotations
@@ -11,13 +12,23 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shelfcheck import schemas
+from shelfcheck.operators import findings as fnd
 from shelfcheck.plans import analysis, history, ignore_jobs, publish
 from shelfcheck.plans.audit import DEFAULT_LIMIT, audit_rows, run_audit
-from shelfcheck.session import work_folder
-from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, load_submissions, table_path
+from shelfcheck.session import stored, work_folder
+from shelfcheck.sources.catalog import (
+    Catalog,
+    IgnoreSources,
+    load_catalog,
+    load_ignore_sources,
+    load_submissions,
+    read_table,
+    table_path,
+)
 from shelfcheck.streaming import incremental_audit as inc
 from shelfcheck.streaming.feedback import read_stream
 
@@ -62,46 +73,126 @@ def nightly_audit(
     """
     catalog = load_catalog(spark, base)
     ignore = load_ignore_sources(spark, base, log=ignore_log)
-    publish.write_findings(run_audit(catalog, ignore, limit=limit), f"{out}/findings", fmt)
+    return publish_audit(catalog, ignore, stored(fnd.flag(catalog), "flagged"), out, limit, fmt)
+
+
+def publish_audit(
+    catalog: Catalog, ignore: IgnoreSources, flagged: DataFrame, out: str, limit: int = DEFAULT_LIMIT, fmt: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Publish what is ``flagged`` and not dismissed, replacing all earlier output under ``out``.
+
+    Returns the published outputs read back. ``run_summary`` counts the rows of
+    all reports, those without any included, which are logged too.
+    """
+    spark = catalog.spark
+    publish.write_findings(run_audit(catalog, ignore, limit=limit, flagged=flagged), f"{out}/findings", fmt)
     published = read_findings(spark, f"{out}/findings", fmt)
     outputs = {
         "report_manifest": publish.report_manifest(published, catalog.org_unit),
         "system_manifest": publish.system_manifest(published, catalog.org_unit),
         "report_documents": publish.report_documents(published, catalog.org_unit),
+        "run_summary": analysis.run_summary(catalog, ignore, limit, flagged).coalesce(1),
     }
     for name, frame in outputs.items():
         frame.write.mode("overwrite").parquet(f"{out}/{name}")
     result = {name: spark.read.parquet(f"{out}/{name}") for name in outputs}
+    for row in result["run_summary"].orderBy("report_name").collect():
+        logger.info("%s: %d rows published", row["report_name"], row["rows_published"])
     result["findings"] = published
-    result["run_summary"] = analysis.run_summary(catalog, ignore, limit)
     return result
 
 
+def run_nights(
+    spark: SparkSession, base: str, folder: str, nights: list[dt.datetime], limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Run the nightly cycle for each of ``nights`` that ``folder`` doesn't hold yet.
+
+    The folder lasts from night to night:
+
+    * ``ignore_log``: dismissals taken in so far, beside those of ``base``
+    * ``quarantine``: posts and ids that were refused
+    * ``finding_log.parquet``: all findings of each night, as the history jobs read them
+    * ``pages``: the newest findings, manifests and review pages
+    * ``shown``, ``changes`` and ``summary``: for each night what the pages hold,
+      what that changes, and the rows of each report
+
+    A night takes in the posts of ``base`` made before it. One that was broken off
+    is run again as a whole, and a finished one is left as it is. Returns the
+    changes of all nights: night, report_name, copy_id, system_id and change,
+    ``added`` or ``removed``.
+    """
+    root = folder.rstrip("/")
+    log = f"{root}/ignore_log"
+    done = {r[0] for r in _by_night(spark, f"{root}/summary", "night timestamp_ntz").distinct().collect()}
+    open_nights = sorted(set(nights) - done)
+    if open_nights:
+        catalog = load_catalog(spark, base)
+        flagged = stored(fnd.flag(catalog), "flagged")
+        posts = load_submissions(spark, table_path(base, "ignore_submissions"))
+    for night in open_nights:
+        at = F.lit(night.isoformat(" ")).cast("timestamp_ntz")
+        run = history.run_folder(night)
+        ignore_jobs.take_in(posts.where(F.col("submitted_at") < at), log, f"{root}/quarantine/{run}")
+        ignore = load_ignore_sources(spark, base, log=log)
+        outputs = publish_audit(catalog, ignore, flagged, f"{root}/pages", limit)
+        history.log_findings(flagged, night, f"{root}/finding_log.parquet")
+
+        before = max((n for n in done if n < night), default=None)
+        shown = outputs["findings"].select(at.alias("night"), *_SHOWN)
+        shown.write.mode("overwrite").parquet(f"{root}/shown/{run}")
+        now = _by_night(spark, f"{root}/shown/{run}", _SHOWN_SCHEMA)
+        last = _by_night(spark, f"{root}/shown/{history.run_folder(before)}", _SHOWN_SCHEMA) if before else now.limit(0)
+        key = ["report_name", "copy_id"]
+        changes = now.join(last, key, "left_anti").withColumn("change", F.lit("added")).unionByName(
+            last.join(now, key, "left_anti").withColumn("change", F.lit("removed"))
+        )
+        changes.withColumn("night", at).coalesce(1).write.mode("overwrite").parquet(f"{root}/changes/{run}")
+        # The summary comes last: a night that has one is finished.
+        outputs["run_summary"].withColumn("night", at).write.mode("overwrite").parquet(f"{root}/summary/{run}")
+        done.add(night)
+    if open_nights:
+        ignore_jobs.compact_log(spark, log)
+    changes = _by_night(spark, f"{root}/changes", f"{_SHOWN_SCHEMA}, change string")
+    return changes.select("night", "report_name", "copy_id", "system_id", "change")
+
+
+_SHOWN = ("report_name", "copy_id", "system_id")
+_SHOWN_SCHEMA = "night timestamp_ntz, report_name string, copy_id bigint, system_id bigint"
+
+
+def _by_night(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A folder with one subfolder a night; none if it isn't there yet."""
+    declared = StructType.fromDDL(schema)
+    return read_table(spark, path, declared, strict=False, missing_ok=True).select(*declared.names)
+
+
+def nights_job(spark: SparkSession, base: str) -> DataFrame:
+    """Nightly cycles at the times of the finding log in ``base``, in a new folder; what each changes."""
+    log = history.read_finding_log(spark, table_path(base, "finding_log"))
+    nights = [r[0] for r in log.select("run_at").distinct().collect()]
+    return run_nights(spark, base, work_folder(spark, "nights"), nights)
+
+
 def nightly_job(spark: SparkSession, base: str) -> DataFrame:
     """One night over the tables of ``base``, with a log and outputs of its own.
 
     Takes in the new dismissals, compacts the ignore log, publishes the audit
-    and appends all findings to the finding log. Returns the published findings.
+    and adds all findings to the finding log. Returns the published findings.
     """
     root = work_folder(spark, "night")
-    submissions = load_submissions(spark, table_path(base, "ignore_submissions"))
-    ignore_jobs.append_feedback(submissions, f"{root}/ignore-log", f"{root}/quarantine")
-    ignore_jobs.compact_log(spark, f"{root}/ignore-log")
-    outputs = nightly_audit(spark, base, f"{root}/published", ignore_log=f"{root}/ignore-log")
-    history.log_findings(load_catalog(spark, base), dt.datetime.now(), f"{root}/finding-log")
-    return _logged(outputs["findings"])
-
-
-def _logged(published: DataFrame) -> DataFrame:
-    for report, rows in sorted(published.groupBy("report_name").count().collect()):
-        logger.info("%s: %d rows published", report, rows)
-    return audit_rows(published)
+    log = f"{root}/ignore_log"
+    ignore_jobs.take_in(load_submissions(spark, table_path(base, "ignore_submissions")), log, f"{root}/quarantine")
+    ignore_jobs.compact_log(spark, log)
+    catalog = load_catalog(spark, base)
+    flagged = stored(fnd.flag(catalog), "flagged")
+    outputs = publish_audit(catalog, load_ignore_sources(spark, base, log=log), flagged, f"{root}/pages")
+    history.log_findings(flagged, dt.datetime.now(), f"{root}/finding_log.parquet")
+    return audit_rows(outputs["findings"])
 
 
 def audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish an audit to a new folder, log the rows of each report, and return the findings."""
-    outputs = nightly_audit(spark, base, work_folder(spark, "audit"))
-    return _logged(outputs["findings"])
+    return audit_rows(nightly_audit(spark, base, work_folder(spark, "audit"))["findings"])
 
 
 def export_job(spark: SparkSession, base: str) -> DataFrame:

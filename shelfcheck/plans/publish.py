@@ -115,15 +115,11 @@ _LINK_OF = {
 }
 
 
-def _cell(column: str, link: F.Column | None) -> F.Column:
-    text = html_escape(F.col(column).cast("string"))
-    if link is None:
-        return F.concat(F.lit("<td>"), text, F.lit("</td>"))
-    return F.when(
-        link.isNull(), F.concat(F.lit("<td>"), text, F.lit("</td>"))
-    ).otherwise(
-        F.concat(F.lit('<td><a href="'), html_escape(link), F.lit('">'), text, F.lit("</a></td>"))
-    )
+def _cell(cell: F.Column) -> F.Column:
+    """HTML of a cell with a text and perhaps a link."""
+    text = html_escape(cell["text"])
+    linked = F.concat(F.lit('<a href="'), html_escape(cell["link"]), F.lit('">'), text, F.lit("</a>"))
+    return F.concat(F.lit("<td>"), F.when(cell["link"].isNull(), text).otherwise(linked), F.lit("</td>"))
 
 
 def report_documents(
@@ -134,21 +130,31 @@ def report_documents(
     Rows are rendered as table rows on the executors and joined in
     ``row_no`` order per page; a page holds at most the capped rows.
     """
-    links = link_columns()
     layouts = {rule.report_name: ("system_id", "bib_id", "copy_id", *rule.columns) for rule in rules}
-    row_html = None
-    header_html = None
+    linked = published.withColumns(link_columns())
+    cells, header_html = F, F
     for name, columns in layouts.items():
-        cells = [_cell(column, links.get(_LINK_OF.get(column, ""))) for column in columns]
-        row = F.concat(F.lit("<tr><td>"), F.col("row_no").cast("string"), F.lit("</td>"), *cells, F.lit("</tr>"))
+        shown = F.array(
+            *(
+                F.struct(
+                    F.col(c).cast("string").alias("text"),
+                    (F.col(_LINK_OF[c]) if c in _LINK_OF else F.lit(None).cast("string")).alias("link"),
+                )
+                for c in columns
+            )
+        )
         header = "<tr><th>#</th>" + "".join(f"<th>{c}</th>" for c in columns) + "</tr>"
         is_report = F.col("report_name") == name
-        row_html = F.when(is_report, row) if row_html is None else row_html.when(is_report, row)
-        header_html = (
-            F.when(is_report, F.lit(header)) if header_html is None else header_html.when(is_report, F.lit(header))
-        )
-    rendered = published.select(
-        "system_id", "report_name", "row_no", row_html.alias("row_html"), header_html.alias("header_html")
+        cells, header_html = cells.when(is_report, shown), header_html.when(is_report, F.lit(header))
+    # Rows are first reduced to cells, so that the markup is written down once and not for each column.
+    rendered = linked.select("system_id", "report_name", "row_no", cells.alias("cells"), header_html.alias("header_html")).select(
+        "system_id",
+        "report_name",
+        "row_no",
+        F.concat(
+            F.lit("<tr><td>"), F.col("row_no").cast("string"), F.lit("</td>"), F.array_join(F.transform("cells", _cell), ""), F.lit("</tr>")
+        ).alias("row_html"),
+        "header_html",
     )
     pages = rendered.groupBy("system_id", "report_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

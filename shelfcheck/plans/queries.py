@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck import schemas
 from shelfcheck.operators import facts as FA
 from shelfcheck.operators import findings as fnd
 from shelfcheck.operators import hierarchy as H
@@ -17,7 +16,7 @@ from shelfcheck.operators import ignore as ign
 from shelfcheck.operators import rules as R
 from shelfcheck.plans import audit as A
 from shelfcheck.plans import history
-from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, read_table, table_path
+from shelfcheck.sources.catalog import load_catalog, load_ignore_sources, table_path
 
 
 def _catalog(spark: SparkSession, base: str):
@@ -442,7 +441,7 @@ def copy_format_prediction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _finding_log(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, table_path(base, "finding_log"), schemas.FINDING_LOG, strict=False, missing_ok=True)
+    return history.read_finding_log(spark, table_path(base, "finding_log"))
 
 
 def finding_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -533,3 +532,10 @@ def keyword_suggestions(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import spot_checks
 
     return spot_checks.keyword_suggestions(_catalog(spark, base))
+
+
+def page_changes_by_night(spark: SparkSession, base: str) -> DataFrame:
+    """What each night of a series adds to the review pages and takes from them."""
+    from shelfcheck.plans import nightly
+
+    return nightly.nights_job(spark, base)

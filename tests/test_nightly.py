@@ -12,7 +12,7 @@ from builder import CatalogBuilder
 from shelfcheck import schemas
 from shelfcheck.operators import ignore as ign
 from shelfcheck.operators.facts import holdings
-from shelfcheck.plans import audit, ignore_jobs, nightly, publish
+from shelfcheck.plans import audit, history, ignore_jobs, nightly, publish
 from shelfcheck.sources import ignore_log
 from shelfcheck.sources.catalog import table_path
 from shelfcheck.streaming import feedback as stream
@@ -123,3 +123,42 @@ def test_copy_waits_for_a_live_copy_on_its_record(spark, tmp_path):
             batch = catalog.item_copy.where(f"id = {copy}")
             incremental_audit.audit_batch(catalog, held, batch, number, str(tmp_path / "state"), str(tmp_path / "found"))
     assert sorted(map(tuple, incremental_audit.read_findings(spark, str(tmp_path / "found")).collect())) == expected
+
+
+def test_nights_on_a_lasting_folder(spark, tmp_path):
+    built, base = CatalogBuilder(), str(tmp_path / "in")
+    copies = [built.copy(label=f"DVD {k}") for k in range(5)]
+    built.copy()
+    _write(spark, built, base)
+    nights = [dt.datetime(2026, 1, day, 3) for day in (1, 5, 9)]
+    posts = [
+        (REPORT, " 10", [str(copies[0]), "x"], dt.datetime(2026, 1, 4)),
+        (REPORT, "10", [str(copies[0])], dt.datetime(2026, 1, 6)),
+        (REPORT, "11", [str(copies[3])], dt.datetime(2026, 1, 8)),
+        (REPORT, "10", [str(copies[4])], dt.datetime(2026, 1, 30)),
+    ]
+    spark.createDataFrame(posts, schemas.IGNORE_SUBMISSIONS).write.parquet(table_path(base, "ignore_submissions"))
+
+    def run(folder, which):
+        changes = nightly.run_nights(spark, base, str(tmp_path / folder), which, limit=3)
+        return sorted((r["night"], r["copy_id"], r["change"]) for r in changes.where(f"report_name = '{REPORT}'").collect())
+
+    expected = [
+        *((nights[0], c, "added") for c in copies[:3]),
+        (nights[1], copies[0], "removed"),
+        (nights[1], copies[3], "added"),
+        (nights[2], copies[3], "removed"),
+        (nights[2], copies[4], "added"),
+    ]
+    assert run("at-once", nights) == sorted(expected)
+    assert run("in-parts", nights[:1]) == sorted(expected[:3])
+    assert run("in-parts", nights) == run("in-parts", nights[1:]) == sorted(expected)
+    folder = tmp_path / "in-parts"
+    assert ignore_log.read_log(spark, str(folder / "ignore_log")).count() == 2
+    summary = spark.read.parquet(str(folder / "summary")).groupBy("night").count().collect()
+    assert sorted(r["count"] for r in summary) == [10, 10, 10]
+    log = history.read_finding_log(spark, str(folder / "finding_log.parquet"))
+    changes = history.finding_changes(built.catalog(spark), log).collect()
+    assert {(r["status"], r["open_since"]) for r in changes} == {("open", nights[0])}
+    pages = spark.read.parquet(str(folder / "pages" / "findings"))
+    assert sorted(r["copy_id"] for r in pages.where(f"report_name = '{REPORT}'").collect()) == [copies[1], copies[2], copies[4]]
