@@ -1,8 +1,9 @@
 """Main text of web pages, from shallow features of their text blocks.
 
 A page becomes a flat list of text blocks. Each is described by its number of
-words and its link density, by those of its neighbours, and by the kind of
-element it stands in. A decision tree, learned from a small table of labelled
+words and its link density, by those of the two blocks on either side, and by the
+kind of element it stands in. So a short block between long ones stays, while
+short ones among themselves are taken for a menu. A decision tree, learned from a small table of labelled
 blocks, decides which are part of the article.
 """
 
@@ -59,7 +60,11 @@ OTHERS_NAMES = re.compile(
     r"(?<!\S)(?:(?:comments?|promo\w*|related|sponsor\w*|widget)(?![^\s_-])|sidebar(?!\S))", re.IGNORECASE
 )
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "around")
+#: The block itself, the two blocks on either side (more words, and the links among all), and its element.
+FEATURES = (
+    "words", "links", "words_before", "links_before", "words_after", "links_after",
+    "words_near_before", "links_near_before", "words_near_after", "links_near_after", "in_article", "around",
+)
 
 
 #: How an element is marked: not at all, as surroundings, or as surroundings in which even an <article> isn't the page's own.
@@ -159,13 +164,20 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    shape = [(0.0, 0.0), *((float(words), linked / words) for _, words, linked, _, _ in parser.blocks), (0.0, 0.0)]
+    counts = [(words, linked) for _, words, linked, _, _ in parser.blocks]
     return [
-        (text, (*shape[k], *shape[k - 1], *shape[k + 1], float(article), float(around)))
-        for k, (text, _, _, article, around) in enumerate(parser.blocks, 1)
+        (text, (*_shape(counts[k : k + 1]), *_shape(counts[max(k - 1, 0) : k]), *_shape(counts[k + 1 : k + 2]),
+                *_shape(counts[max(k - 2, 0) : k]), *_shape(counts[k + 1 : k + 3]), float(article), float(around)))
+        for k, (text, _, _, article, around) in enumerate(parser.blocks)
     ]
 
 
+def _shape(blocks: list[tuple[int, int]]) -> tuple[float, float]:
+    """The words of the longest of some blocks and the share of linked words in all."""
+    words = sum(n for n, _ in blocks)
+    return float(max((n for n, _ in blocks), default=0)), sum(linked for _, linked in blocks) / words if words else 0.0
+
+
 #: Made-up pages. Blocks of class "keep" are part of the article.
 EXAMPLES = (
     """<header><h2>Daily Harbour</h2></header><nav><a>News</a> <a>Sport</a> <a>Weather today</a></nav>
@@ -195,6 +207,33 @@ EXAMPLES = (
     the town to your door.</p></div></div>""",
     """<div class=no-sidebar><div><h1 class=keep>A short history of the village well and its keepers</h1><p class=keep>The
     well was dug by hand in a dry summer and gave clear water to the whole village for two centuries.</p></div></div>""",
+    """<div><a>Start</a></div><div><a>Archive</a></div><article><h1 class=keep>The council publishes its plans</h1><p class=keep>
+    <a>Read the whole report of the council</a></p><ul><li class=keep><a>Minutes of the first meeting</a><li class=keep><a>Budget</a>
+    <li class=keep><a>Map of the new cycle paths along the river and the old town wall</a></ul><p class=keep>See <a>page two</a>.</p>
+    <p class=keep>The plans can be seen at the town hall until the end of the month, on weekdays from nine to four.</p><p class=keep>
+    <a>Download</a></p></article><div><a>Older</a></div><div>Contact us at the town hall or by letter</div>""",
+    """<div>Menu</div><div>Help</div><main><h2 class=keep>Tides</h2><table><tr><td class=keep>Monday<td class=keep>6:10<td class=keep>high
+    <tr><td class=keep>Tuesday<td class=keep>6:55<td class=keep>low</table><p class=keep>All times are local.</p><ul><li class=keep>
+    <a>Pier</a><li class=keep>Old harbour<li class=keep><a>Lighthouse</a></ul><p class=keep>Why?</p><p class=keep>Because of the moon.</p>
+    <p class=keep><a>More on tides</a></p></main><div>Imprint</div><div><a>Terms</a></div><div><a>Privacy and your rights</a></div>""",
+    """<div><a>Home</a></div><div>Search</div><div><a>Recipes</a></div><div><h1 class=keep>Bread at home</h1><p class=keep>Short
+    intro.</p><p class=keep>Mix flour, water and salt in a large bowl, and leave the dough in a warm place until it has grown to twice
+    its size.</p><h2 class=keep>Part two</h2><p class=keep>Heat the oven as far as it goes, with an old iron pot in it, and let the
+    dough fall into the hot pot.</p><p class=keep>Yes.</p><p class=keep>Take the lid off after half an hour, so that the crust turns
+    brown, and wait for another ten minutes.</p><p class=keep><a>Watch how the dough is folded</a></p><p class=keep>Let the bread cool
+    on a rack before you cut it, however hard that may be while it smells so good.</p></div><div><a>Previous</a></div>
+    <div><a>Next</a></div><div>Imprint</div>""",
+    """<div><a>All letters</a> <a>Authors</a></div><div><a>Help</a></div><h2 class=keep>From the island</h2><p class=keep>Dear friend,</p>
+    <p class=keep>the storm has passed, and we are mending the roof with what the sea has left on the beach in front of the house.</p>
+    <p class=keep>No boat came.</p><p class=keep>We have bread for a week and more fish than anybody can eat, so do not worry about
+    us.</p><p class=keep>Yours, Ann</p><div><a>Next letter</a></div><div><a>Print</a> <a>Save</a></div>""",
+    """<div class=page><p class=keep>The old lamp was lit again on Sunday, and the whole street came out to see it.</p></div>""",
+    """<div class=banner>Sale of lamps and chairs until the end of the week</div><div><p class=keep>The chairs were made by hand in the
+    winter, when there was no work in the fields.</p><p class=keep>They are still in use today, most of them in the school.</p></div>
+    <div class=related><a>Lamps</a></div>""",
+    """<nav><a>Shop</a></nav><p class=keep>Our letters were written on thin paper, so that they could be sent by air for less.</p><p class=keep>
+    <i>How?</i></p><p class=keep>With a fine pen and a steady hand.</p><div id=comments><p>I have kept all of the letters that my aunt sent
+    me.</p></div>""",
 )
 
 
@@ -212,7 +251,7 @@ def labelled_blocks() -> list[tuple[tuple[float, ...], bool]]:
 Tree = tuple[int, float, "Tree", "Tree"] | bool
 
 
-def train(spark: SparkSession, labelled: Iterable[tuple[tuple[float, ...], bool]] | None = None, depth: int = 5) -> Tree:
+def train(spark: SparkSession, labelled: Iterable[tuple[tuple[float, ...], bool]] | None = None, depth: int = 7) -> Tree:
     """Learn which blocks belong to an article. Returns nested (feature, limit, up to it, above it)."""
     rows = [(Vectors.dense(features), float(label)) for features, label in labelled or labelled_blocks()]
     model = DecisionTreeClassifier(maxDepth=depth, seed=1).fit(spark.createDataFrame(rows, ["features", "label"]).coalesce(1))

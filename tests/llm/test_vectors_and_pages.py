@@ -73,3 +73,43 @@ def test_wrappers_named_after_their_layout_keep_the_article(tree):
 def test_tree_agrees_with_its_examples(tree):
     labelled = html_text.labelled_blocks()
     assert sum(html_text._keeps(tree, features) == label for features, label in labelled) == len(labelled)
+
+
+#: Made-up pages that the tree hasn't learned from. A block that begins with "+" belongs to the article.
+UNSEEN = (
+    """<nav><a>Front page</a> <a>Culture</a></nav><article><h1>+Museum opens new wing</h1><p>+The new wing shows ships' models
+    from three centuries, and the oldest one is no longer than a finger.</p><p>+<a>Opening hours and prices</a></p><p>+Free.</p>
+    <ol><li>+<a>Floor plan</a><li>+<a>List of all models</a></ol></article><footer>Museum society, founded in the last century</footer>""",
+    """<main><h2>+Results</h2><table><tr><td>+North<td>+4<tr><td>+South<td>+2</table><p>+Read <a>the whole report</a></p></main>
+    <aside>Become a member of the club today and get a scarf for free</aside><div class="newsletter">Our letter, each Friday</div>""",
+    """<div><a>Home</a></div><div><a>Walks</a></div><h1>+Round the lake</h1><p>+Two hours.</p><p>+The path starts behind the church and
+    follows the shore, at first through reeds and later under tall old beeches.</p><h2>+Half way</h2><p>+There is a bench with a view of
+    the island, where herons nest from March until the first weeks of summer.</p><p>+Look up!</p><p>+Past the weir the path leaves the
+    water and climbs to the road, which leads back to the church in ten minutes.</p><div><a>Previous walk</a></div><div>Contact</div>""",
+    """<div class=menu><a>Shop</a></div><div id=content><p>+Our watch has run since the day on which the station was built, and it has
+    been wound by hand every single morning.</p><p>+<b>Why?</b></p><p>+Because the keeper likes it, and because no spring or motor has ever
+    kept the time as well as he does.</p></div><div class=comments><p>My father knew the keeper and told me the same story.</p></div>""",
+    """<header><a>The Mill Paper</a></header><div class=breadcrumbs><a>Home</a> <a>Letters</a></div><article><h1>+A wheel for the mill</h1>
+    <p>+By Tom</p><p>+The wheel came on a cart.</p><blockquote>+Mind the step!</blockquote><p>+It took nine men to lift it, and they were
+    given soup.</p><figure><figcaption>+The wheel in its place</figcaption></figure></article><div class=share><a>Send</a></div>""",
+    """<div><a>Index</a></div><div><a>Maps</a></div><div>Language</div><h1>+The ferry timetable has changed for good</h1><p>+From Monday on the
+    ferry leaves at the full hour, so that passengers of the northern train need not wait.</p><p>+Dogs travel free.</p><p>+In strong wind the
+    ferry stays in the harbour, and a bus takes the passengers round the bay instead.</p><div><a>Top</a></div><div>Legal</div>""",
+)
+
+
+def test_blocks_of_unseen_pages(tree):
+    kept = dropped = wrong = 0
+    for page in UNSEEN:
+        wanted = [text[1:].strip() for text, _ in html_text.text_blocks(page) if text.startswith("+")]
+        others = [text for text, _ in html_text.text_blocks(page) if not text.startswith("+")]
+        found = html_text.extract_text(tree, page.replace("+", "")).split("\n")
+        kept, dropped = kept + len(wanted), dropped + len(others)
+        wrong += len(set(wanted) - set(found)) + len(set(found) & set(others))
+    assert kept > 30 and dropped > 12 and wrong <= 3
+
+
+def test_long_and_empty_pages(spark, tree):
+    long_page = "<article>" + "<p>The keeper of the lighthouse wrote down the weather of every single day.</p>" * 20_000
+    assert html_text.extract_text(tree, long_page).count("keeper") == 20_000
+    assert html_text.extract(spark.createDataFrame([], "page_id int, html string"), tree).count() == 0
