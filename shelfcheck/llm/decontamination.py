@@ -20,8 +20,8 @@ from shelfcheck.llm.columns import per_text
 from shelfcheck.llm.storage import written
 
 WINDOW = 13
-#: Bytes of item text searched for in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+#: Bytes of item text searched for in one pass over the documents; its tables take over a hundred times as much.
+BLOCK_BYTES = 4 << 20
 RESULT = "struct<n_words: bigint, hits: array<struct<start: bigint, end: bigint>>, items: array<string>>"
 
 #: Digits, letters and all bytes of other characters make up words; A-Z are lower-cased.

@@ -203,6 +203,21 @@ def trusted_labels(fields: DataFrame, rounds: int = ROUNDS, trust: float = TRUST
     return labels
 
 
+def _beside(row: dict | None) -> list[dict]:
+    """Those spans of ``more`` that overlap none of ``base``, in time proportional to their number."""
+    if row is None:
+        return []
+    base = sorted((s["start"], s["end"]) for s in row["base"])
+    fresh, at, reached = [], 0, 0
+    for span in sorted(row["more"], key=lambda s: (s["end"], s["start"])):
+        while at < len(base) and base[at][0] < span["end"]:
+            reached = max(reached, base[at][1])
+            at += 1
+        if reached <= span["start"]:
+            fresh.append(span)
+    return fresh
+
+
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, base, spans) for each row's whole text.
 
@@ -233,9 +248,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     def ordered(spans):
         return F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
 
-    base, extra = F.col("base"), F.coalesce("more", F.array().cast(f"array<{SPAN}>"))
     # A value that overlaps something known by its form adds nothing.
-    fresh = F.filter(extra, lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return found.join(more, "row", "left").select(
-        "doc_id", ordered(base).alias("base"), ordered(F.concat(base, fresh)).alias("spans")
+    beside = per_text(lambda: _beside, f"array<{SPAN}>")(F.when(F.col("more").isNotNull(), F.struct("base", "more")))
+    fresh = F.coalesce("beside", F.array().cast(f"array<{SPAN}>"))
+    return found.join(more, "row", "left").withColumn("beside", beside).select(
+        "doc_id", ordered(F.col("base")).alias("base"), ordered(F.concat("base", fresh)).alias("spans")
     )

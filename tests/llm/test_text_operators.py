@@ -266,3 +266,16 @@ def test_line_hashes_match_the_texts(spark, data_root):
     texts = {r["doc_id"]: r["text"] for r in queries.table(spark, tables, "documents").collect()}
     for r in queries.repeated_lines(spark, tables).where("n_dropped = 0").collect():
         assert r["kept_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_spans_beside_known_ones():
+    rng = random.Random(6)
+    for _ in range(300):
+        base, more = (
+            [{"kind": 0, "start": a, "end": a + rng.randint(1, 9)} for a in rng.choices(range(80), k=rng.randint(0, 9))]
+            for _ in range(2)
+        )
+        expected = [m for m in more if not any(b["start"] < m["end"] and m["start"] < b["end"] for b in base)]
+        found = personal_data._beside({"base": base, "more": more})
+        assert sorted(map(str, found)) == sorted(map(str, expected))
+    assert personal_data._beside(None) == []
