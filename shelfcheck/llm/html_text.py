@@ -164,20 +164,20 @@ def text_blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    counts = [(words, linked) for _, words, linked, _, _ in parser.blocks]
+    nothing = (0.0, 0)
+    counts = [nothing, nothing, *((float(words), linked) for _, words, linked, _, _ in parser.blocks), nothing, nothing]
+    shape = [(words, linked / words if words else 0.0) for words, linked in counts]
+    # The longer of two neighbouring blocks, and the links of both.
+    pairs = [
+        (a if a > b else b, (x + y) / (a + b) if a + b else 0.0)
+        for (a, x), (b, y) in zip(counts, counts[1:], strict=False)
+    ]
     return [
-        (text, (*_shape(counts[k : k + 1]), *_shape(counts[max(k - 1, 0) : k]), *_shape(counts[k + 1 : k + 2]),
-                *_shape(counts[max(k - 2, 0) : k]), *_shape(counts[k + 1 : k + 3]), float(article), float(around)))
-        for k, (text, _, _, article, around) in enumerate(parser.blocks)
+        (text, (*shape[k], *shape[k - 1], *shape[k + 1], *pairs[k - 2], *pairs[k + 1], float(article), float(around)))
+        for k, (text, _, _, article, around) in enumerate(parser.blocks, 2)
     ]
 
 
-def _shape(blocks: list[tuple[int, int]]) -> tuple[float, float]:
-    """The words of the longest of some blocks and the share of linked words in all."""
-    words = sum(n for n, _ in blocks)
-    return float(max((n for n, _ in blocks), default=0)), sum(linked for _, linked in blocks) / words if words else 0.0
-
-
 #: Made-up pages. Blocks of class "keep" are part of the article.
 EXAMPLES = (
     """<header><h2>Daily Harbour</h2></header><nav><a>News</a> <a>Sport</a> <a>Weather today</a></nav>
