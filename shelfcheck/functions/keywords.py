@@ -86,6 +86,9 @@ LABEL = "l"
 LOCATION = "n"
 MODIFIER = "m"
 
+#: All tests by field. A changed copy of it may be given to ``operators.facts.audit_facts``.
+TESTS = {LABEL: LABEL_TESTS, LOCATION: LOCATION_TESTS, MODIFIER: MODIFIER_TESTS}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Unanchored, case-sensitive regex search; NULL text gives NULL."""

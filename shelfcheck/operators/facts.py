@@ -21,6 +21,8 @@ from shelfcheck.operators.joins import broadcast_when_small
 from shelfcheck.sources.catalog import Catalog
 
 FORMAT_ATTR = "icon_format"
+#: Keyword patterns by field and name of the test.
+Tests = dict[str, dict[str, str]]
 
 ITEM_FACT_COLUMNS = [
     "copy_id",
@@ -92,29 +94,29 @@ def bib_facts(records: DataFrame, attrs: DataFrame) -> DataFrame:
     )
 
 
-def call_number_facts(call_numbers: DataFrame, keyword_tests: bool = True) -> DataFrame:
-    tests = kwd.keyword_tests(F.col("label"), kwd.LABEL, kwd.LABEL_TESTS) if keyword_tests else []
+def call_number_facts(call_numbers: DataFrame, keyword_tests: bool = True, tests: Tests = kwd.TESTS) -> DataFrame:
+    keywords = kwd.keyword_tests(F.col("label"), kwd.LABEL, tests[kwd.LABEL]) if keyword_tests else []
     return call_numbers.select(
         F.col("id").alias("call_number_id"),
         F.col("record").alias("bib_id"),
         F.col("deleted").alias("cn_deleted"),
         "label",
-        *tests,
+        *keywords,
     )
 
 
-def location_facts(locations: DataFrame, keyword_tests: bool = True) -> DataFrame:
-    tests = kwd.keyword_tests(F.col("name"), kwd.LOCATION, kwd.LOCATION_TESTS) if keyword_tests else []
+def location_facts(locations: DataFrame, keyword_tests: bool = True, tests: Tests = kwd.TESTS) -> DataFrame:
+    keywords = kwd.keyword_tests(F.col("name"), kwd.LOCATION, tests[kwd.LOCATION]) if keyword_tests else []
     return locations.select(
         F.col("id").alias("location_id"),
         F.col("name").alias("location_name"),
         F.lit(True).alias("location_found"),
-        *tests,
+        *keywords,
     )
 
 
-def copy_rows(copies: DataFrame, keyword_tests: bool = True) -> DataFrame:
-    tests = kwd.keyword_tests(F.col("circ_modifier"), kwd.MODIFIER, kwd.MODIFIER_TESTS) if keyword_tests else []
+def copy_rows(copies: DataFrame, keyword_tests: bool = True, tests: Tests = kwd.TESTS) -> DataFrame:
+    keywords = kwd.keyword_tests(F.col("circ_modifier"), kwd.MODIFIER, tests[kwd.MODIFIER]) if keyword_tests else []
     return copies.select(
         F.col("id").alias("copy_id"),
         F.col("call_number").alias("call_number_id"),
@@ -126,29 +128,34 @@ def copy_rows(copies: DataFrame, keyword_tests: bool = True) -> DataFrame:
         "creator",
         "editor",
         "edit_date",
-        *tests,
+        *keywords,
     )
 
 
-def holdings(catalog: Catalog, keyword_tests: bool = True) -> DataFrame:
+def holdings(catalog: Catalog, keyword_tests: bool = True, tests: Tests = kwd.TESTS) -> DataFrame:
     """Call numbers on existing records, with the record's facts."""
-    return call_number_facts(catalog.call_number, keyword_tests).join(
+    return call_number_facts(catalog.call_number, keyword_tests, tests).join(
         bib_facts(catalog.record_entry, catalog.record_attr_flat), "bib_id", "inner"
     )
 
 
 def audit_facts(
-    catalog: Catalog, keyword_tests: bool = True, with_system: bool = True, held: DataFrame | None = None
+    catalog: Catalog,
+    keyword_tests: bool = True,
+    with_system: bool = True,
+    held: DataFrame | None = None,
+    tests: Tests = kwd.TESTS,
 ) -> DataFrame:
     """One wide row per copy on an existing call number and record.
 
     Carries the ``item_facts`` columns plus keyword tests, MARC flags, staff
     ids, location presence and, with ``with_system``, the copy's library
-    name and system. ``held`` may be a stored result of ``holdings``.
+    name and system. ``held`` may be a stored result of ``holdings``. ``tests``
+    may name other keyword patterns than the rules' own.
     """
-    held = held if held is not None else holdings(catalog, keyword_tests)
-    facts = copy_rows(catalog.item_copy, keyword_tests).join(held, "call_number_id", "inner")
-    locations = broadcast_when_small(location_facts(catalog.copy_location, keyword_tests))
+    held = held if held is not None else holdings(catalog, keyword_tests, tests)
+    facts = copy_rows(catalog.item_copy, keyword_tests, tests).join(held, "call_number_id", "inner")
+    locations = broadcast_when_small(location_facts(catalog.copy_location, keyword_tests, tests))
     facts = facts.join(locations, "location_id", "left").withColumn(
         "location_found", F.coalesce("location_found", F.lit(False))
     )

@@ -59,6 +59,27 @@ def ignore_rows(submissions: DataFrame) -> DataFrame:
     )
 
 
+def accepted_posts(submissions: DataFrame) -> DataFrame:
+    """Posts that give ignore rows, in plain form: report_name, system_id, copy_ids and submitted_at.
+
+    ``copy_ids`` are the valid ids without repeats in ascending order, joined by
+    commas, so posts of equal content are equal.
+    """
+    ids = F.transform("copy_ids", lambda x: integer_or_null(strip_blanks(x)))
+    valid = F.array_sort(F.array_distinct(F.filter(ids, lambda x: x.isNotNull())))
+    return (
+        _checked(submissions)
+        .filter(F.col("problem").isNull())
+        .select(
+            F.col("clean_report").alias("report_name"),
+            F.col("clean_system").alias("system_id"),
+            F.array_join(valid.cast("array<string>"), ",").alias("copy_ids"),
+            "submitted_at",
+        )
+        .filter("copy_ids != ''")
+    )
+
+
 def rejects(submissions: DataFrame) -> DataFrame:
     """Quarantine rows: failing posts, and bad ids of accepted posts."""
     checked = _checked(submissions)

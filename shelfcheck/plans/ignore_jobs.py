@@ -17,6 +17,7 @@ from shelfcheck.session import work_folder
 from shelfcheck.sources import ignore_log
 from shelfcheck.sources.catalog import load_ignore_sources, load_submissions, table_path
 from shelfcheck.streaming import feedback as stream
+from shelfcheck.streaming.double_posts import double_posts, watch_double_posts
 
 
 def append_feedback(submissions: DataFrame, log: str, quarantine_path: str) -> None:
@@ -90,3 +91,11 @@ def daily_stream_job(spark: SparkSession, base: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream.daily_dismissals(spark, f"{root}/partials")
+
+
+def double_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the watch for double posts over ``base`` until caught up; all series found."""
+    root = work_folder(spark, "double-posts")
+    posts = stream.read_submissions_stream(spark, table_path(base, "ignore_submissions"))
+    watch_double_posts(posts, f"{root}/found", f"{root}/checkpoint").awaitTermination()
+    return double_posts(spark, f"{root}/found")

@@ -539,3 +539,29 @@ def page_changes_by_night(spark: SparkSession, base: str) -> DataFrame:
     from shelfcheck.plans import nightly
 
     return nightly.nights_job(spark, base)
+
+
+def findings_never_shown(spark: SparkSession, base: str) -> DataFrame:
+    """Open findings that the cap has kept from every reviewer so far."""
+    from shelfcheck.operators import feedback as fb
+    from shelfcheck.plans import trends
+    from shelfcheck.sources.catalog import load_submissions
+
+    posts = fb.ignore_rows(load_submissions(spark, table_path(base, "ignore_submissions")))
+    dismissals = ign.ignore_rows(_ignore(spark, base)).unionByName(posts)
+    return trends.findings_never_shown(_finding_log(spark, base), _catalog(spark, base).item_copy, dismissals)
+
+
+def rule_change_trial(spark: SparkSession, base: str) -> DataFrame:
+    """What the large-print reports gain and lose if they look for more words."""
+    from shelfcheck.plans import trials
+
+    rules = (R.LARGE_PRINT_ON_REGULAR_BIB, R.REGULAR_ON_LARGE_PRINT_BIB)
+    return trials.rule_change_trial(_catalog(spark, base), _ignore(spark, base), trials.with_large_type(), rules=rules)
+
+
+def double_posts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Series of equal reviewer posts within minutes, found by a stream."""
+    from shelfcheck.plans import ignore_jobs
+
+    return ignore_jobs.double_posts_job(spark, base)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcheck import schemas
+from shelfcheck.operators import findings as fnd
+from shelfcheck.operators import ignore as ign
 from shelfcheck.operators import rules as R
+from shelfcheck.plans.audit import DEFAULT_LIMIT
 from shelfcheck.sources import batch_log
 
 #: A deviation this far above the usual scatter, summed over runs, is a lasting shift.
@@ -101,3 +104,45 @@ def distinct_findings(spark: SparkSession, store: str) -> DataFrame:
         .where("any > 0")
         .select("from_run", F.col("run_at").alias("to_run"), "system_id", F.hll_sketch_estimate("union").cast("double").alias("approx_copies"))
     )
+
+
+def findings_never_shown(log: DataFrame, copies: DataFrame, dismissals: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Open findings of the latest run that no run's pages ever showed.
+
+    Each run showed the first ``limit`` findings of a report and system that were
+    not dismissed by then (``dismissals``: ignore rows; one without a time counts
+    from the start). ``place`` is the finding's place in the latest run, and
+    ``runs_missed`` the number of runs that found it without showing it.
+    """
+    finding = ["report_name", "copy_id"]
+    found = (
+        _of_reports(log)
+        .where("bib_id IS NOT NULL")
+        .groupBy("run_at", *finding)
+        .agg(F.min(F.struct("bib_id", "system_id")).alias("place"))
+        .select("run_at", *finding, "place.bib_id", "place.system_id")
+    )
+    always = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    dismissed = ign.complete(dismissals).groupBy(*finding).agg(F.min(F.coalesce("submitted_at", always)).alias("dismissed_at"))
+    recent = [rule.report_name for rule in R.BUILT_IN_RULES if rule.order == R.BY_RECENT_EDIT]
+    by_edit = F.col("report_name").isin(*recent)
+    open_then = (
+        found.join(dismissed, finding, "left")
+        .where("dismissed_at IS NULL OR dismissed_at >= run_at")
+        .join(copies.select(F.col("id").alias("copy_id"), "edit_date"), "copy_id", "left")
+        .withColumns({"edit_key": F.when(by_edit, F.col("edit_date")), "bib_key": F.when(~by_edit, F.col("bib_id"))})
+    )
+    place = F.row_number().over(Window.partitionBy("run_at", "report_name", "system_id").orderBy(*fnd.cap_order()))
+    latest = log.agg(F.max("run_at").alias("latest"))
+    return (
+        open_then.withColumn("place", place)
+        .groupBy(*finding)
+        .agg(
+            F.max(F.struct("run_at", "system_id", "bib_id", "place")).alias("last"),
+            F.min("place").alias("best"),
+            F.count("*").alias("runs_missed"),
+        )
+        .where(F.col("best") > limit)
+        .join(F.broadcast(latest), F.col("last.run_at") == F.col("latest"))
+        .select(*finding, "last.system_id", "last.bib_id", F.col("last.place").cast("long").alias("place"), "runs_missed")
+    )

@@ -129,6 +129,10 @@ RUN_SUMMARY = _schema(
     ("copies", BinaryType()),
 )
 
+_POST = (("report_name", StringType()), ("system_id", LongType()), ("copy_ids", StringType()))
+POST_TIMES = _schema(*_POST, ("submitted_at", TimestampNTZType()), ("n", LongType()))
+POST_SERIES = _schema(*_POST, ("first_at", TimestampNTZType()), ("last_at", TimestampNTZType()), ("posts", LongType()))
+
 CATALOG_TABLES = {
     "item_copy": ITEM_COPY,
     "call_number": CALL_NUMBER,
