@@ -2,7 +2,8 @@
 
 A text is cut into segments at blanks where a token always starts. Their
 counts are the leaves of a segment tree. An edit encodes only the segments it
-touches and a little context, then corrects the sums above them.
+touches and a little context, then corrects the sums above them. The leaves can
+be stored beside the text for the next edits.
 """
 
 from __future__ import annotations
@@ -91,19 +92,32 @@ class CountTree:
         return self
 
 
-def count_after_edits(encoder: Encoder, text: str | None, edits: Iterable) -> dict:
-    """Tokens before and after ``edits`` (start, end, new) are made one after another."""
+def count_after_edits(encoder: Encoder, text: str | None, edits: Iterable, leaves: Iterable | None = None) -> dict:
+    """Tokens before and after ``edits`` (start, end, new) are made one after another.
+
+    ``leaves`` are the (chars, tokens) of the text's segments, as an earlier call
+    returned them; without fitting ones the whole text is encoded first.
+    """
     now = text or ""
+    known = [tuple(leaf) for leaf in leaves or ()]
 
     def count(part: str) -> int:
         return len(encoder.encode(part)) // WIDTH
 
-    tree = CountTree.of(now, count)
+    fits = known and sum(chars for chars, _ in known) == len(now)
+    tree = CountTree([known])._summed(0, None) if fits else CountTree.of(now, count)
     before = tree.total
     for start, end, new in edits:
         start = min(max(start, 0), len(now))
         now = tree.edit(now, start, min(max(end, start), len(now)), new or "", count)
-    return {"tokens_before": before, "tokens_after": tree.total, "chars_after": len(now), "chars_encoded": tree.encoded}
+    return {
+        "tokens_before": before,
+        "tokens_after": tree.total,
+        "chars_after": len(now),
+        "chars_encoded": tree.encoded,
+        "text": now,
+        "leaves": [{"chars": chars, "tokens": tokens} for chars, tokens in tree.levels[0]],
+    }
 
 
 def recount(
@@ -112,9 +126,15 @@ def recount(
     text: str = "text",
     edits: str = "edits",
     output: str = "counts",
+    leaves: str | None = None,
+    keep: bool = False,
 ) -> DataFrame:
     """Add ``output``: struct(tokens_before, tokens_after, chars_after, chars_encoded).
 
+    With ``keep`` it also has ``text``, as edited, and ``leaves``, the counts of
+    the text's segments. Store both and name the column of leaves when the next
+    edits come: then only what they touch is encoded.
+
     ``edits`` holds array(struct(start, end, new)), made one after another:
     each replaces that range of the text as it is then, in code points; ranges
     beyond the text are cut to it. ``chars_encoded`` is how much text the
@@ -127,9 +147,14 @@ def recount(
 
         def count(row: dict) -> dict:
             changes = [(e["start"] or 0, e["end"] or 0, e["new"]) for e in row["edits"] or [] if e]
-            return count_after_edits(own, row["text"], changes)
+            known = row["leaves"]
+            return count_after_edits(own, row["text"], changes, known and [(x["chars"], x["tokens"]) for x in known])
 
         return count
 
-    returns = "struct<tokens_before: bigint, tokens_after: bigint, chars_after: bigint, chars_encoded: bigint>"
-    return docs.withColumn(output, per_text(make, returns)(F.struct(F.col(text).alias("text"), F.col(edits).alias("edits"))))
+    tree = "array<struct<chars: bigint, tokens: bigint>>"
+    kept = f", text: string, leaves: {tree}" * keep
+    returns = f"struct<tokens_before: bigint, tokens_after: bigint, chars_after: bigint, chars_encoded: bigint{kept}>"
+    known = F.col(leaves) if leaves else F.lit(None).cast(tree)
+    given = F.struct(F.col(text).alias("text"), F.col(edits).alias("edits"), known.alias("leaves"))
+    return docs.withColumn(output, per_text(make, returns)(given))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from shelfcheck.llm import decontamination, language, licences, line_runs, packing, personal_data, queries, simhash
 from shelfcheck.llm.components import connected_components
-from shelfcheck.llm.token_counts import CountTree
+from shelfcheck.llm.token_counts import CountTree, recount
 from shelfcheck.llm.tokens import WIDTH
 
 SCHEMA = "doc_id long, text string, n_lines string, hits string, language string, owner string, text_key string"
@@ -279,3 +279,21 @@ def test_spans_beside_known_ones():
         found = personal_data._beside({"base": base, "more": more})
         assert sorted(map(str, found)) == sorted(map(str, expected))
     assert personal_data._beside(None) == []
+
+
+def test_token_counts_go_on_from_stored_leaves(spark):
+    encoder = queries.rank_encoder()
+    whole = encoder().whole
+    texts = ["The harbour was quiet, and so was the town. " * 400, "short", "", None]
+    edits = "edits array<struct<start: long, end: long, new: string>>"
+    first = spark.createDataFrame([(k, t, [(0, 3, "A"), (9000, 9010, " new words ")]) for k, t in enumerate(texts)], f"id long, text string, {edits}")
+    stored = recount(first, encoder, keep=True).select("id", "counts.text", "counts.leaves").collect()
+    again = spark.createDataFrame(
+        [(r["id"], r["text"], r["leaves"], [(5000, 5004, "sea")]) for r in stored],
+        f"id long, text string, leaves array<struct<chars: long, tokens: long>>, {edits}",
+    )
+    for row in recount(again, encoder, leaves="leaves", keep=True).collect():
+        counts = row["counts"]
+        assert counts["tokens_before"] == len(whole(row["text"])) and counts["tokens_after"] == len(whole(counts["text"]))
+        assert counts["chars_encoded"] < 1500
+    assert recount(first.limit(0), encoder).count() == 0
