@@ -95,12 +95,14 @@ def flag(
     *,
     require_system: bool = True,
     facts: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (rule, copy) meeting the rule, before dismissals and cap.
 
     Columns: ``report_name, arms, system_id, system_shortname, bib_id,
     copy_id, creator, label, format, edit_date, barcode, circ_lib,
-    library_name, live`` and the staff ids and emails the rules need.
+    library_name, live``, the staff ids and emails the rules need, and the
+    columns of the facts that ``carry`` names.
 
     ``facts`` may bring ``live_beside``, whether the record has a live copy;
     otherwise that is looked up.
@@ -153,6 +155,7 @@ def flag(
             "library_name",
             live().alias("live"),
             *staff,
+            *carry,
         )
         .select(F.col("hit.report_name").alias("report_name"), F.col("hit.arms").alias("arms"), "*")
         .drop("hit")

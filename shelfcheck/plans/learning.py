@@ -49,10 +49,10 @@ def shelving_tokens() -> Column:
 
 def finding_features(catalog: Catalog) -> DataFrame:
     """Flagged findings with the shelving tokens and context reviewers see."""
-    facts = audit_facts(catalog).select(
-        "copy_id", "label", "location_name", "circ_modifier", "format_count", "edit_date"
+    carried = ("location_name", "circ_modifier", "format_count")
+    flagged = fnd.flag(catalog, carry=carried).select(
+        "report_name", "system_id", "bib_id", "copy_id", "format", "label", "edit_date", *carried
     )
-    flagged = fnd.flag(catalog).select("report_name", "system_id", "bib_id", "copy_id", "format")
     tokens = F.concat(
         shelving_tokens(),
         F.array(
@@ -65,7 +65,7 @@ def finding_features(catalog: Catalog) -> DataFrame:
             lambda w: F.concat(F.lit("f:"), w),
         ),
     )
-    return flagged.join(facts, "copy_id", "inner").withColumn("tokens", tokens)
+    return flagged.withColumn("tokens", tokens)
 
 
 def dismissal_likelihood(catalog: Catalog, ignore: IgnoreSources) -> DataFrame:

@@ -112,6 +112,7 @@ def run_nights(
     * ``ignore_log``: dismissals taken in so far, beside those of ``base``
     * ``quarantine``: posts and ids that were refused
     * ``finding_log.parquet``: all findings of each night, as the history jobs read them
+    * ``open``: the findings of the newest nights and since when each has stood
     * ``pages``: the newest findings, manifests and review pages
     * ``shown``, ``changes`` and ``summary``: for each night what the pages hold,
       what that changes, and the rows of each report
@@ -138,6 +139,13 @@ def run_nights(
         history.log_findings(flagged, night, f"{root}/finding_log.parquet")
 
         before = max((n for n in done if n < night), default=None)
+        newest = max(done | {night})
+        if newest == night:
+            since = history.still_open(flagged, _open_since(spark, f"{root}/open", before), night)
+        else:
+            # A night before finished ones may begin series that they go on with.
+            since = history.open_findings(history.read_finding_log(spark, f"{root}/finding_log.parquet"))
+        since.write.mode("overwrite").parquet(f"{root}/open/{history.run_folder(newest)}")
         shown = outputs["findings"].select(at.alias("night"), *_SHOWN)
         shown.write.mode("overwrite").parquet(f"{root}/shown/{run}")
         now = _by_night(spark, f"{root}/shown/{run}", _SHOWN_SCHEMA)
@@ -156,6 +164,21 @@ def run_nights(
     return changes.select("night", "report_name", "copy_id", "system_id", "change")
 
 
+def changes_since_last_night(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Findings of ``base`` as it is now that are new, still open or resolved since the newest
+    night in ``folder``. Reads what that night held, however many nights there are."""
+    root = folder.rstrip("/")
+    last = _by_night(spark, f"{root}/summary", "night timestamp_ntz").agg(F.max("night")).first()[0]
+    return history.changes_since(load_catalog(spark, base), _open_since(spark, f"{root}/open", last))
+
+
+def _open_since(spark: SparkSession, path: str, night: dt.datetime | None) -> DataFrame:
+    schema = "report_name string, copy_id bigint, first_run_at timestamp_ntz"
+    if night is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{history.run_folder(night)}")
+
+
 _SHOWN = ("report_name", "copy_id", "system_id")
 _SHOWN_SCHEMA = "night timestamp_ntz, report_name string, copy_id bigint, system_id bigint"
 

@@ -5,9 +5,10 @@ organisation tree are static. What the rules need of records and call numbers
 is stored once, without the records' text, and each micro-batch is joined to it
 and evaluated with the same rule pass as the batch audit. A copy that would be
 a finding if its record had a live copy waits until one arrives; only such
-findings and the ids of the records in question are read again. Batches
-write into folders named by batch id with overwrite, so a replay after a
-restart neither loses nor repeats findings.
+findings and the ids of the records in question are read again. From time to
+time they are merged, so that a batch reads one merged state and the few
+batches after it. Batches write into folders named by batch id with overwrite,
+so a replay after a restart neither loses nor repeats findings.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ FINDING_COLUMNS = ("report_name", "copy_id", "bib_id", "system_id")
 RECORDS_SCHEMA = "bib_id bigint"
 FINDINGS_SCHEMA = "report_name string, copy_id bigint, bib_id bigint, system_id bigint"
 POSSIBLE_SCHEMA = f"{FINDINGS_SCHEMA}, needs_live boolean"
+#: Batches between two merges of the state.
+MERGE_EVERY = 16
 
 
 def _read_batches(spark: SparkSession, root: str, schema, upto: int) -> DataFrame:
@@ -44,6 +47,15 @@ def _read_batches(spark: SparkSession, root: str, schema, upto: int) -> DataFram
     return df
 
 
+def _state_before(spark: SparkSession, root: str, schema: str, batch_id: int, merge_every: int) -> DataFrame:
+    """Rows of the latest merge before a batch and of the batches since."""
+    first = batch_id // merge_every * merge_every
+    paths = [_batch_folder(root, k) for k in range(first, batch_id)]
+    if first:
+        paths.append(_batch_folder(f"{root}_merged", first - 1))
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def audit_batch(
     catalog: Catalog,
     held: DataFrame,
@@ -52,10 +64,12 @@ def audit_batch(
     state_path: str,
     findings_path: str,
     rules: Sequence[R.Rule] = R.BUILT_IN_RULES,
+    merge_every: int = MERGE_EVERY,
 ) -> None:
     """Evaluate one batch of copies and write its new findings.
 
-    ``held``: the stored result of ``holdings``.
+    ``held``: the stored result of ``holdings``. Batches are numbered from 0
+    without gaps, and ``merge_every`` is the same for all batches of a state.
     """
     spark = batch.sparkSession
     live_path, possible_path = f"{state_path}/live", f"{state_path}/possible"
@@ -74,16 +88,21 @@ def audit_batch(
     finally:
         facts.unpersist()
 
-    live_before = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id - 1)
-    live_so_far = _read_batches(spark, live_path, RECORDS_SCHEMA, batch_id)
+    live_before = _state_before(spark, live_path, RECORDS_SCHEMA, batch_id, merge_every)
+    live_so_far = live_before.unionByName(spark.read.schema(RECORDS_SCHEMA).parquet(_batch_folder(live_path, batch_id)))
     own = spark.read.schema(POSSIBLE_SCHEMA).parquet(_batch_folder(possible_path, batch_id))
-    waiting = _read_batches(spark, possible_path, POSSIBLE_SCHEMA, batch_id - 1).filter("needs_live")
+    waiting = _state_before(spark, possible_path, POSSIBLE_SCHEMA, batch_id, merge_every).filter("needs_live")
     found = (
         own.filter("NOT needs_live")
         .unionByName(own.filter("needs_live").join(live_so_far, "bib_id", "left_semi"))
         .unionByName(waiting.join(live_so_far.join(live_before, "bib_id", "left_anti"), "bib_id", "left_semi"))
     )
     found.select(*FINDING_COLUMNS).write.mode("overwrite").parquet(_batch_folder(findings_path, batch_id))
+    if (batch_id + 1) % merge_every == 0:
+        live_so_far.distinct().write.mode("overwrite").parquet(_batch_folder(f"{live_path}_merged", batch_id))
+        waiting.unionByName(own.filter("needs_live")).join(live_so_far, "bib_id", "left_anti").select(
+            *FINDING_COLUMNS, "needs_live"
+        ).write.mode("overwrite").parquet(_batch_folder(f"{possible_path}_merged", batch_id))
 
 
 def _without_live_record(rule: R.Rule) -> R.Rule:

@@ -108,7 +108,8 @@ def test_streamed_copies_in_part_files_give_the_batch_findings(spark, data_root,
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, queries.flagged_copies(spark, source).collect()))
 
 
-def test_copy_waits_for_a_live_copy_on_its_record(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [1, 2, 16])
+def test_copy_waits_for_a_live_copy_on_its_record(spark, tmp_path, merge_every):
     built = CatalogBuilder()
     waits = built.copy(bib_id=50, online=True, formats=("ebook",), cn_deleted=True)
     alive = built.copy(bib_id=50, online=True)
@@ -121,7 +122,9 @@ def test_copy_waits_for_a_live_copy_on_its_record(spark, tmp_path):
     for number, copy in enumerate((waits, never, alive)):
         for _ in range(1 + (copy == alive)):
             batch = catalog.item_copy.where(f"id = {copy}")
-            incremental_audit.audit_batch(catalog, held, batch, number, str(tmp_path / "state"), str(tmp_path / "found"))
+            incremental_audit.audit_batch(
+                catalog, held, batch, number, str(tmp_path / "state"), str(tmp_path / "found"), merge_every=merge_every
+            )
     assert sorted(map(tuple, incremental_audit.read_findings(spark, str(tmp_path / "found")).collect())) == expected
 
 
@@ -162,3 +165,25 @@ def test_nights_on_a_lasting_folder(spark, tmp_path):
     assert {(r["status"], r["open_since"]) for r in changes} == {("open", nights[0])}
     pages = spark.read.parquet(str(folder / "pages" / "findings"))
     assert sorted(r["copy_id"] for r in pages.where(f"report_name = '{REPORT}'").collect()) == [copies[1], copies[2], copies[4]]
+
+
+def test_findings_stand_from_night_to_night(spark, tmp_path):
+    built, base, folder = CatalogBuilder(), str(tmp_path / "in"), str(tmp_path / "nights")
+    old = built.copy(label="DVD 1")
+    _write(spark, built, base)
+    spark.createDataFrame([], schemas.IGNORE_SUBMISSIONS).write.parquet(table_path(base, "ignore_submissions"))
+    nights = [dt.datetime(2026, 1, day, 3) for day in (1, 5, 9)]
+
+    def changes():
+        found = nightly.changes_since_last_night(spark, base, folder).where(f"report_name = '{REPORT}'").collect()
+        return {(r["copy_id"], r["status"], r["open_since"]) for r in found}
+
+    nightly.run_nights(spark, base, folder, nights[1:2])
+    new = built.copy(label="DVD 2")
+    _write(spark, built, base)
+    assert changes() == {(old, "open", nights[1]), (new, "new", None)}
+    nightly.run_nights(spark, base, folder, nights[2:])
+    assert changes() == {(old, "open", nights[1]), (new, "open", nights[2])}
+    # A night that is made up for later begins the series that the others go on with.
+    nightly.run_nights(spark, base, folder, nights[:1])
+    assert changes() == {(old, "open", nights[0]), (new, "open", nights[2])}
