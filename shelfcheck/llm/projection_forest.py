@@ -29,6 +29,8 @@ SAMPLE = 20_000
 SHARE = 1.6
 #: Vectors of a leaf that one task compares at a time.
 BLOCK = 8_192
+#: Queries that one task compares with them, about.
+QUERIES = 65_536
 SEED = 7
 
 
@@ -123,6 +125,7 @@ def nearest(
     depth: int = DEPTH,
     share: float = SHARE,
     sample: int = SAMPLE,
+    queries_at_once: int = QUERIES,
 ) -> DataFrame:
     """The ``k`` vectors found nearest to each query: query_id, rank, vec_id, score.
 
@@ -138,6 +141,7 @@ def nearest(
     ).where(F.col("id").isNotNull() & usable(F.col("vector")))
     facts = chosen.agg(
         F.count("*").alias("n"),
+        F.count_if("is_query").alias("queries"),
         F.mode(F.size("vector"), True).alias("width"),
         F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).alias("longest"),
     ).first()
@@ -186,8 +190,15 @@ def nearest(
     blocks_of = F.element_at(F.lit(blocks.ravel().tolist()), F.col("tree") * (1 << depth) + F.col("leaf") + 1)
     block = F.pmod(F.xxhash64("id"), F.greatest(blocks_of, F.lit(1)))
     group = F.shiftleft((F.col("tree") * (1 << depth) + F.col("leaf")).cast("long"), 32) + block
-    members = members.select("id", "vector", group.alias("group"))
-    best = queries.groupBy("group").cogroup(members.groupBy("group")).applyInArrow(_compare(k), "query_id long, vec_id long, score double")
+    # So are the queries that open a leaf; each part of them meets the leaf's vectors in its own tasks.
+    parts = max(1, -(-facts["queries"] // queries_at_once))
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    members = members.select("id", "vector", group.alias("group"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("part"))
+    best = (
+        queries.groupBy("group", "part")
+        .cogroup(members.groupBy("group", "part"))
+        .applyInArrow(_compare(k), "query_id long, vec_id long, score double")
+    )
     # Trees may find the same vector, with the same score.
     ranked = best.groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k).alias("found")

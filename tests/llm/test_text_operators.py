@@ -68,6 +68,21 @@ def test_lines(spark, docs, rows):
     assert set(found.columns) == {*docs.columns, "n_dropped"}
 
 
+def test_saved_lines_count_for_later_documents(spark, tmp_path):
+    lines = [f"a line that has number {k}" for k in range(9)]
+    random.seed(8)
+    texts = [(k, "\n".join(random.choices(lines, k=4))) for k in range(12)]
+    days = [spark.createDataFrame(part, "doc_id long, text string") for part in (texts[:5], texts[5:9], texts[9:])]
+    found = []
+    for day, docs in enumerate(days):
+        folder = str(tmp_path / "runs")
+        runs = line_runs.LineRuns.load(spark, str(tmp_path / f"day-{day - 1}"), folder) if day else line_runs.LineRuns(folder)
+        found += line_runs.dedup_lines(docs, runs=runs, batches=1).collect()
+        runs.save(spark, str(tmp_path / f"day-{day}"))
+    at_once = line_runs.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(found) == sorted(at_once) and sum(r["n_dropped"] for r in found) > 9
+
+
 def test_near_duplicates(spark, docs, rows):
     def bits(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text or ""))

@@ -27,6 +27,8 @@ def test_nearest_vectors(spark):
         assert all(abs(r["score"] - score[r["vec_id"]]) < 1e-12 for r in own)
         hits += len({r["vec_id"] for r in own} & set(np.lexsort((np.arange(1500), -score))[:20].tolist()))
     assert len(found) == 75 * 20 and hits >= 0.9 * len(found)
+    in_parts = projection_forest.nearest(given, given["vec_id"] % 20 == 0, queries_at_once=20).collect()
+    assert sorted(in_parts) == sorted(found)
     assert projection_forest.nearest(given.limit(0), given["vec_id"] == 0).count() == 0
     for n in (1, 12, 23):
         few = given.where(f"vec_id < {n}")
