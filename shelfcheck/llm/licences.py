@@ -3,9 +3,11 @@
 Neighbouring lines and sentences of a paragraph that resemble notices are
 joined, without line breaks and comment marks, and classified as one passage.
 A logistic regression over words and word pairs, trained on notices of each
-family and on ordinary sentences, gives the probability of each family and of
-"unknown", which is calibrated on rows held out from training. A prediction
-counts only if the passage also resembles one of the family's notices.
+family, on notices of licences outside all families and on ordinary sentences,
+gives the probability of each family and of "unknown". It is calibrated on rows
+held out from training, among them licences that the judging model never saw.
+A prediction counts only if the passage also resembles one of the family's
+notices in what tells them from those of other families.
 """
 
 from __future__ import annotations
@@ -70,11 +72,56 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "lgpl": (
+        "Released under the GNU Lesser General Public License, version 3.",
+        "Released under the LGPL, version 2.1 or later.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ),
+    "agpl": (
+        "Released under the GNU Affero General Public License, version 3.",
+        "Released under the AGPL, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
     "public-domain": (
+        "Released under the Unlicense.",
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
     ),
 }
+#: Notices of licences that belong to none of the families.
+OTHER_LICENCES = (
+    "Licensed under the European Union Public Licence, version 1.2.", "Released under the zlib License.",
+    "Released under the Artistic License 2.0.", "Licensed under the Common Development and Distribution License 1.0.",
+    "This work is licensed under the GNU Free Documentation License, version 1.3.",
+    "Released under the terms of the Python Software Foundation License.", "SPDX-License-Identifier: Zlib",
+    "Licensed under the Open Database License 1.0.", "Distributed under the terms of the PostgreSQL License.",
+)
 #: Sentences that share words with notices but are none.
 ORDINARY = (
     "She renewed her driving license in June.", "The license was revoked after two warnings.",
@@ -121,13 +168,13 @@ def _variants(notice: str) -> Iterator[str]:
         yield " ".join(words[len(words) // 3 :])
 
 
-def _regression(features: np.ndarray, labels: np.ndarray, classes: int, steps: int = 400) -> np.ndarray:
+def _regression(features: np.ndarray, labels: np.ndarray, notices: np.ndarray, classes: int, steps: int = 400) -> np.ndarray:
     """Weights (feature, class) of a logistic regression with a small penalty.
 
     Notices are few, so all of them together count as much as the ordinary sentences.
     """
     wanted = np.eye(classes)[labels]
-    share = np.where(labels == 0, 0.5 / max(1, (labels == 0).sum()), 0.5 / max(1, (labels > 0).sum()))[:, None]
+    share = np.where(notices, 0.5 / max(1, notices.sum()), 0.5 / max(1, (~notices).sum()))[:, None]
     weights = before = np.zeros((features.shape[1], classes))
     for step in range(1, steps + 1):
         ahead = weights + (step - 1) / (step + 2) * (weights - before)
@@ -139,15 +186,17 @@ def _regression(features: np.ndarray, labels: np.ndarray, classes: int, steps: i
     return weights
 
 
-def _calibrated(features: np.ndarray, labels: np.ndarray, groups: np.ndarray, classes: int, folds: int = 3) -> tuple[float, float]:
-    """Slope and offset of the log-odds of a notice, from rows that the judging model hasn't seen.
+def _calibrated(
+    features: np.ndarray, labels: np.ndarray, notices: np.ndarray, groups: np.ndarray, classes: int, folds: int = 3
+) -> tuple[float, float]:
+    """Slope and offset of the log-odds of a family's notice, from rows that the judging model hasn't seen.
 
     Rows of one group, such as the parts of a notice, are held out together.
     """
     lead = np.empty(len(labels))
     for fold in range(folds):
         out = groups % folds == fold
-        scores = features[out] @ _regression(features[~out], labels[~out], classes)
+        scores = features[out] @ _regression(features[~out], labels[~out], notices[~out], classes)
         lead[out] = np.logaddexp.reduce(scores[:, 1:], axis=1) - scores[:, 0]
     known = labels > 0
     # Targets a little inside 0 and 1 keep the slope finite where the classes don't overlap.
@@ -161,15 +210,24 @@ def _calibrated(features: np.ndarray, labels: np.ndarray, groups: np.ndarray, cl
 
 
 def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> LicenceModel:
-    """Learn from ``NOTICES`` and, as the unknown class, ``ORDINARY`` and at
-    most ``sentences`` opening lines of ``docs`` that mention no licence."""
+    """Learn from ``NOTICES`` and, as the unknown class, ``OTHER_LICENCES``,
+    ``ORDINARY`` and at most ``sentences`` different opening lines of ``docs``,
+    300 characters each, that mention no licence. Hashes choose the lines, so
+    the same documents always give the same model."""
     first_line = F.substring_index(F.col(text), "\n", 1)
     plain = (
         docs.select(F.substring(first_line, 1, 300).alias("sentence"))
         .where("sentence != '' AND NOT lower(sentence) RLIKE 'licen|copyright|permission|public domain|redistribut'")
+        .distinct()
+        .orderBy(F.xxhash64("sentence"), "sentence")
         .limit(sentences)
         .collect()
     )
+    return fit([r[0] for r in plain])
+
+
+def fit(plain: list[str]) -> LicenceModel:
+    """The model, with ``plain`` as ordinary sentences beside the built-in ones."""
     families = (UNKNOWN, *NOTICES)
     # The notices of each family are dealt over the held-out parts in turn.
     known, groups = [], []
@@ -178,15 +236,18 @@ def train(docs: DataFrame, text: str = "text", sentences: int = 3000) -> Licence
             for variant in _variants(notice):
                 known.append((variant, families.index(family)))
                 groups.append(k)
-    rows = [*known, *((s, 0) for s in ORDINARY), *((r[0], 0) for r in plain)]
+    known += [(notice, 0) for notice in OTHER_LICENCES]
+    groups += range(len(OTHER_LICENCES))
+    rows = [*known, *((s, 0) for s in (*ORDINARY, *plain))]
     place = {g: k for k, g in enumerate(dict.fromkeys(g for v, _ in known for g in grams(v)))}
     features = np.zeros((len(rows), len(place) + 1))
     features[:, -1] = 1.0
     for k, (sentence, _) in enumerate(rows):
         features[k, [place[g] for g in grams(sentence) if g in place]] = 1.0
     labels = np.array([label for _, label in rows])
-    calibration = _calibrated(features, labels, np.array([*groups, *range(len(rows) - len(groups))]), len(families))
-    weights = _regression(features, labels, len(families))
+    notices = np.arange(len(rows)) < len(known)
+    calibration = _calibrated(features, labels, notices, np.array([*groups, *range(len(rows) - len(groups))]), len(families))
+    weights = _regression(features, labels, notices, len(families))
     weights -= weights[:, :1]
     return LicenceModel(
         families,
@@ -204,6 +265,12 @@ def _finder(model: LicenceModel, probability: float, resemblance: float) -> Call
         for pair in known:
             holders.setdefault(pair, []).append(k)
     every_pair = frozenset(holders)
+    # A word pair that many families use says little about which one it is.
+    users = Counter(pair for of_family in model.pairs.values() for pair in frozenset().union(*of_family))
+
+    def weight(pairs: set[str] | frozenset[str]) -> float:
+        return sum(1 / users[pair] if pair in users else 1.0 for pair in sorted(pairs))
+
     slope, offset = model.calibration
 
     def resembles(own: list[str]) -> bool:
@@ -227,7 +294,9 @@ def _finder(model: LicenceModel, probability: float, resemblance: float) -> Call
         if sure < probability:
             return None
         pairs = {g for g in own if " " in g}
-        alike = max(len(pairs & known) / max(1, min(len(pairs), len(known))) for known in model.pairs[model.families[top]])
+        if not pairs:
+            return None
+        alike = max(weight(pairs & known) / min(weight(pairs), weight(known)) for known in model.pairs[model.families[top]])
         if alike < resemblance:
             return None
         return {"family": model.families[top], "start": pieces[0][0], "end": pieces[-1][1], "probability": sure, "resemblance": alike}

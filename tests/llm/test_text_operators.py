@@ -267,6 +267,32 @@ def test_wrapped_licence_notices_count_once(docs):
     assert (first["start"], first["end"]) == (13, 11 + len(wrapped))
 
 
+def test_licences_outside_all_families_are_unknown():
+    find = licences._finder(licences.fit([]), licences.PROBABILITY, licences.RESEMBLANCE)
+    for text in (
+        "Licensed under the Microsoft Public License.",
+        "Released under the SIL Open Font License 1.1.",
+        "This work is licensed under the Academic Free License, version 3.0.",
+        "Licensed under the Educational Community License, Version 2.0.",
+        "Distributed under the Sleepycat License.",
+        "SPDX-License-Identifier: OFL-1.1",
+    ):
+        assert find(text) == [], text
+    for text, family in (
+        ("Available under the ISC license.", "isc"),
+        ("Licensed under CC BY-ND 3.0", "cc-by-nd"),
+        ("This library is free software under the GNU Lesser General Public License.", "lgpl"),
+        ("This file is licensed under the Apache License 2.0.", "apache"),
+        *((notice, family) for family, notices in licences.NOTICES.items() for notice in notices),
+    ):
+        assert [x["family"] for x in find(text)] == [family], text
+
+
+def test_licence_model_is_the_same_on_every_run(spark, docs):
+    none = licences.train(docs.limit(0))
+    assert none == licences.fit([]) and licences.train(docs) == licences.train(docs.repartition(5))
+
+
 def test_all_notices_of_a_document_are_returned(spark, tmp_path):
     text = "Released under the MIT License.\n\nSome words.\n\nLicensed under CC BY 4.0."
     spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
