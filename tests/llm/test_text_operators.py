@@ -216,6 +216,17 @@ def test_personal_data_by_form_and_label(spark):
     assert spans[51] == spans[52] == spans[53] == [] and spans[54] == [("card", 0, 19)]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up numbers and addresses.
+    texts = ["a@example.org, b@example.org at 10.0.0.7", "4111 1111 1111 1111 or +1 212 555 0100, +1 212 555 0101", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.personal_data_in_documents(spark, str(tmp_path)).collect()}
+    counts = {k: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for k, r in found.items()}
+    assert counts == {0: (2, 1, 0, 0), 1: (0, 0, 1, 2), 2: (0, 0, 0, 0), 3: (0, 0, 0, 0)}
+    spans = "email:0:13,email:15:28,ip:32:40"
+    assert found[0]["spans"] == spans and found[0]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_labelled_values_are_read_whole():
     # Made-up numbers.
     for value in ("030 123 4567", "(030) 1234567", "12 34 56 78 90", "030.123.4567", "0 30 / 12-34", "555-CALL-NOW", "7" * 90, "x1" * 50):
