@@ -79,6 +79,15 @@ def test_similar_texts_in_a_crowd(spark, monkeypatch):
     assert found <= expected and len(found) > 0.95 * len(expected)
 
 
+def test_similar_texts_wherever_they_differ(spark):
+    texts = [" ".join(f"{word}{k * n % 97}" for n, word in enumerate(("river", "stone", "garden", "winter"), 3)) for k in range(1, 90)]
+    longer = ["a " + t for t in texts]
+    left, right = (spark.createDataFrame([(t,) for t in x], "text string") for x in (texts, longer))
+    found = {tuple(r)[:2] for r in similar_texts(left, right, 0.8).collect()}
+    expected = {(a, b) for a in texts for b in longer if alike(a, b) >= 0.8}
+    assert len(expected) >= len(texts) and found <= expected and len(found) > 0.95 * len(expected)
+
+
 def test_no_findings(spark):
     b = CatalogBuilder()
     b.copy()
